@@ -37,3 +37,24 @@ def tiny_dir(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def stream_dir(data_root, tmp_path_factory):
+    """A small copy of the stream inputs: the first eight arrival batches of the odd-row
+    tables (nulls, repeated rows and keys included), a few books and the full glossary."""
+    import duckdb
+
+    out = tmp_path_factory.mktemp("stream-data")
+    odd = os.path.join(data_root, "odd")
+    tiny = os.path.join(data_root, "sf0.001")
+    con = duckdb.connect()
+    queries = {
+        "bank_tx": f"SELECT * FROM '{odd}/bank_tx.parquet' WHERE batch_no < 8",
+        "tx_feed_lines": f"SELECT * FROM '{odd}/tx_feed_lines.parquet' WHERE batch_no < 8",
+        "corpus_lines": f"SELECT * FROM '{tiny}/corpus_lines.parquet' WHERE doc_id <= 3",
+        "glossary_lines": f"SELECT * FROM '{tiny}/glossary_lines.parquet'",
+    }
+    for name, sql in queries.items():
+        con.execute(f"COPY ({sql}) TO '{out}/{name}.parquet' (FORMAT PARQUET)")
+    return str(out)
