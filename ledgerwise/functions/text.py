@@ -34,7 +34,8 @@ def _col(c) -> Column:
 
 
 def non_empty(arr: Column) -> Column:
-    return F.filter(arr, lambda x: x != F.lit(""))
+    """Drop empty pieces (a built-in array function, so it stays in generated code)."""
+    return F.array_remove(arr, "")
 
 
 def default_words(line) -> Column:

@@ -91,7 +91,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
 
     Sums run over edges u -> v with parallel edges counted; vertices without out-edges
     pass nothing on and ranks are not rescaled (they average near 1).  Iterates from
-    r = 1 until no rank moves by ``tol`` or more in a round.
+    r = 1 until no rank moves by ``tol`` or more in a round.  Each round's ranks are
+    checkpointed to the shared folder: a round refers to the previous ranks twice, so
+    without the cut the plan would double every round, and a lost executor recomputes
+    only the current round.
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
@@ -104,7 +107,6 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     n_vertices = vertices.count()
     small = n_vertices <= broadcast_max_rows
     ranks = vertices.select("account_id", F.lit(1.0).alias("rank")).checkpoint(eager=True)
-    previous = None
     try:
         for _ in range(max_iter):
             side = F.broadcast(ranks) if small else ranks
@@ -114,10 +116,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
             new_rank = F.lit(reset) + F.lit(damp) * F.coalesce(F.col("s"), F.lit(0.0))
             stepped = (ranks.join(contrib, "account_id", "left")
                        .select("account_id", new_rank.alias("rank"),
-                               F.abs(new_rank - F.col("rank")).alias("delta"))
-                       .checkpoint(eager=True))
+                               F.abs(new_rank - F.col("rank")).alias("delta")))
+            stepped = stepped.checkpoint(eager=True)
             moved = stepped.agg(F.max("delta")).first()[0]
-            previous, ranks = ranks, stepped.select("account_id", "rank")
+            ranks = stepped.select("account_id", "rank")
             if moved is None or moved < tol:
                 break
         return ranks

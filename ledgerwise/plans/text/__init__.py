@@ -9,13 +9,14 @@ from ...functions.text import sentence_tokens
 from ...operators import text as T
 from ...session import new_work_dir
 from ...sources.glossary import parse_glossary
-from ...sources.tables import read_table
+from ...sources.tables import read_table, spread
 
 KEYWORDS = ["if", "and", "but", "ta", "en"]
 
 
 def _lines(spark, data_dir):
-    return read_table(spark, data_dir, "corpus_lines")
+    """The book lines, spread for tokenizing when the scan yields few partitions."""
+    return spread(read_table(spark, data_dir, "corpus_lines"), ["doc_id", "line_no"])
 
 
 def word_count_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,11 +75,16 @@ def pair_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repartitioned_top_word(spark: SparkSession, data_dir: str,
                            partition_counts=(2, 4, 6, 8)) -> DataFrame:
-    """The most frequent word after spreading the lines over 2, 4, 6 and 8 partitions."""
-    lines = _lines(spark, data_dir)
+    """The most frequent word after spreading the lines over 2, 4, 6 and 8 partitions.
+
+    Lines are spread by a hash of their unique key, which needs no sort (a round-robin
+    repartition sorts every row first to stay deterministic).
+    """
+    lines = read_table(spark, data_dir, "corpus_lines")
     parts = []
     for p in partition_counts:
-        counts = T.word_counts(T.explode_words(lines.repartition(p), "pair"))
+        spread = lines.repartition(p, "doc_id", "line_no")
+        counts = T.word_counts(T.explode_words(spread, "pair"))
         parts.append(T.most_frequent_word(counts).select(F.lit(p).alias("partitions"), "word", "n"))
     out = parts[0]
     for part in parts[1:]:

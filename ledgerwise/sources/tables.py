@@ -24,3 +24,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read any Parquet file or folder."""
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Spread ``df`` over the cluster's default parallelism when its scan has fewer
+    partitions, so CPU-heavy per-row work (tokenizing, parsing) is not left to a few
+    tasks.  Large inputs already have many partitions and are returned unchanged.
+    Rows are spread by a hash of ``keys`` (no sort), or round-robin without keys.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
