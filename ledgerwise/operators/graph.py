@@ -159,3 +159,20 @@ def write_vertices(vertices: DataFrame, name: str) -> str:
     path = new_work_dir(vertices.sparkSession, name)
     vertices.write.mode("overwrite").parquet(path)
     return path
+
+
+def reciprocal_pairs(edges: DataFrame) -> DataFrame:
+    """Pairs of distinct accounts that send to each other: ``a, b, n_ab, sum_ab, n_ba,
+    sum_ba`` with ``a < b``.
+
+    Edges are first aggregated to one row per ordered pair, then that table is joined to
+    itself on the reversed pair: the join key is the pair, so a hub account's many
+    partners spread over many keys.
+    """
+    pairs = (edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
+    ab = pairs.where(F.col("src") < F.col("dst")).select(
+        F.col("src").alias("a"), F.col("dst").alias("b"), F.col("n").alias("n_ab"), F.col("total").alias("sum_ab"))
+    ba = pairs.where(F.col("src") > F.col("dst")).select(
+        F.col("dst").alias("a"), F.col("src").alias("b"), F.col("n").alias("n_ba"), F.col("total").alias("sum_ba"))
+    return ab.join(ba, ["a", "b"])

@@ -242,3 +242,15 @@ def cached_ledger_report(ledger: DataFrame, level: StorageLevel = StorageLevel.M
         return report.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def balance_turns_negative(balances: DataFrame) -> DataFrame:
+    """Days on which an account's running balance goes below zero from zero or above
+    (or starts below zero on its first day): ``account_id, day, previous, balance``.
+
+    The per-account window runs over one row per (account, day), bounded by the calendar.
+    """
+    w = Window.partitionBy("account_id").orderBy("day")
+    prior = balances.withColumn("previous", F.lag("balance").over(w))
+    return (prior.where((F.col("balance") < 0) & (F.coalesce(F.col("previous"), F.lit(0.0)) >= 0))
+                 .select("account_id", "day", "previous", "balance"))

@@ -113,3 +113,8 @@ def fold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of transfer amounts through a user-defined two-phase aggregate."""
     return fold(_transfers(spark, data_dir), "amount", zero=lambda: 0.0,
                 add=lambda acc, batch: acc + float(batch.sum()), merge=lambda a, b: a + b)
+
+
+def transfer_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of accounts that send money to each other, with counts and sums each way."""
+    return G.reciprocal_pairs(G.edges_of(_transfers(spark, data_dir)))

@@ -115,3 +115,8 @@ def approx_active_accounts(spark: SparkSession, data_dir: str, rsd: float = 0.02
     return (tx.where(day.isNotNull())
               .groupBy(month_of(day).alias("month"))
               .agg(F.approx_count_distinct("account_id", rsd).alias("accounts")))
+
+
+def account_balance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an account's running balance turns negative."""
+    return L.balance_turns_negative(L.account_daily_balance(posted_ledger(spark, data_dir)))

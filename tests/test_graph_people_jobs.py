@@ -121,3 +121,9 @@ def test_band_pairs_bound_is_inclusive(spark):
         "person_id long, name string, sex string, age int")
     got = [(r.m_id, r.f_id) for r in age_band_pairs(people).collect()]
     assert got == [(1, 3)]
+
+
+def test_transfer_reciprocity_matches_sql(spark, sf_dir):
+    check_against_sql(graph_jobs.transfer_reciprocity(spark, sf_dir), sf_dir,
+                      load_sql(graph_jobs.__file__, "transfer_reciprocity"), rel=1e-9, abs_tol=1e-4,
+                      context="transfer_reciprocity")

@@ -60,3 +60,9 @@ def test_approx_active_accounts_within_tolerance(spark, sf_dir):
     assert set(got) == {m for m, _ in exact}
     for m, n in exact:
         assert abs(got[m] - n) <= 0.05 * n
+
+
+def test_account_balance_alerts_matches_sql(spark, sf_dir):
+    check_against_sql(jobs.account_balance_alerts(spark, sf_dir), sf_dir,
+                      load_sql(jobs.__file__, "account_balance_alerts"), rel=1e-7, abs_tol=1e-4,
+                      context="account_balance_alerts")
