@@ -9,7 +9,7 @@ The package is organised the way a Spark job is:
 * ``plans``     - end-to-end jobs of ``(spark, data_dir)`` that read the tables and
   return one result DataFrame each
 
-Every operator is lazy and returns a DataFrame; nothing is collected to the driver
+Every operator is lazy and returns a DataFrame; nothing is collected to Spark's driver
 except bounded metadata (a convergence scalar, a list of batch numbers, k centres).
 """
 

@@ -116,8 +116,10 @@ def code_table(codes: DataFrame) -> DataFrame:
 
 
 def letter_code_join(freq: DataFrame, codes: DataFrame) -> DataFrame:
-    """``letter, n, duration`` for letters present in both inputs (inner join on letter)."""
-    return freq.join(F.broadcast(code_table(codes).select("letter", "duration")), "letter")
+    """``letter, n, duration`` for letters present in both inputs (inner join on letter).
+
+    The code table is broadcast once its size is counted."""
+    return freq.join(broadcast_if_small(code_table(codes).select("letter", "duration")), "letter")
 
 
 def code_inversions(joined: DataFrame) -> DataFrame:

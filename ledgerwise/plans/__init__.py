@@ -19,6 +19,6 @@ def load_sql(module_file: str, name: str) -> str:
 
 
 def sql_names(module_file: str) -> list[str]:
-    """Names of every reference statement stored next to ``module_file``."""
+    """Names of every SQL statement stored next to ``module_file``."""
     folder = os.path.dirname(os.path.abspath(module_file))
     return sorted(f[:-4] for f in os.listdir(folder) if f.endswith(".sql"))

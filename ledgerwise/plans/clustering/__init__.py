@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,17 +46,24 @@ def cluster_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_centers(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 20,
                    seed: int = 42) -> DataFrame:
-    """Fit k clusters in at most ``max_iter`` rounds; centres numbered by value, with sizes."""
-    points = posted_amounts(spark, data_dir).select("amount")
-    centers = C.sorted_centers(C.fit_kmeans(points, k, max_iter, seed))
-    return C.center_table(points, centers)
+    """Fit k clusters in at most ``max_iter`` rounds; centres numbered by value, with sizes.
+
+    The points are persisted for the fit and the size count, and the k-row result is
+    checkpointed before they are released.
+    """
+    points = posted_amounts(spark, data_dir).select("amount").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        centers = C.sorted_centers(C.fit_kmeans(points, k, max_iter, seed))
+        return C.center_table(points, centers).checkpoint(eager=True)
+    finally:
+        points.unpersist()
 
 
 def kmeans_amount_job(spark: SparkSession, data_dir: str, k: int = 4, max_iter: int = 1000,
                       seed: int = 42, model_dir: str | None = None) -> DataFrame:
     """Fit four clusters to convergence, save the model, and score probe amounts with the
     saved model.  Rows: 'center' (cluster, centre, size) and 'probe' (cluster, probe)."""
-    points = posted_amounts(spark, data_dir).select("amount")
+    points = posted_amounts(spark, data_dir).select("amount").persist(StorageLevel.MEMORY_AND_DISK)
     model = C.fit_kmeans(points, k, max_iter, seed, tol=1e-9)
     path = model_dir or new_work_dir(spark, "kmeans-model")
     model.write().overwrite().save(path)
@@ -68,7 +76,10 @@ def kmeans_amount_job(spark: SparkSession, data_dir: str, k: int = 4, max_iter:
     scored = saved.transform(probes).select(
         F.lit("probe").alias("kind"), F.get(rank_of, F.col("raw_cluster")).cast("int").alias("cluster"),
         F.col("amount").alias("value"), F.lit(None).cast("bigint").alias("size"))
-    return centres.unionByName(scored)
+    try:
+        return centres.unionByName(scored).checkpoint(eager=True)
+    finally:
+        points.unpersist()
 
 
 def kmeans_cost_sweep(spark: SparkSession, data_dir: str, ks=range(1, 21), max_iter: int = 20,

@@ -48,7 +48,7 @@ def integer_range(spark: SparkSession, n: int, num_partitions: int | None = None
 
 
 def from_records(spark: SparkSession, rows: list, schema: str) -> DataFrame:
-    """Local records as a distributed table (for small reference data only)."""
+    """Local records as a distributed table (for small lookup data only)."""
     return spark.createDataFrame(rows, schema)
 
 
