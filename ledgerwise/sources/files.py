@@ -27,6 +27,12 @@ def write_text_per_key(df: DataFrame, key: str, order: list[str], line_col: str,
        .option("lineSep", "\n").text(path))
 
 
+def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Register ``df`` as the temporary view ``name`` and run ``sql`` against it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
+
+
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
                path: str | None = None) -> DataFrame:
     """Store ``df`` as a named catalog table and read it back by name.

@@ -26,3 +26,16 @@ def parse_glossary(lines: DataFrame, line_col: str = "line", order_col: str = "l
     return (parsed.groupBy("source").agg(latest.alias("w"))
                   .select("source", F.col("w.target").alias("target"), F.col("w.line_no").alias("line_no")))
 
+
+
+def read_glossary_file(spark, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Read glossary files (``source<TAB>target`` lines, ``#`` comments) in ``encoding``.
+
+    The CSV reader decodes the file; each line becomes one row, numbered in file order
+    (ids increase with the position in the file), and :func:`parse_glossary` applies
+    the same rules as for the table form, so the last entry for a source wins.
+    """
+    raw = (spark.read.option("encoding", encoding).option("sep", "\u0000").option("quote", "")
+                .option("escape", "").option("lineSep", "\n").schema("line string").csv(path))
+    numbered = raw.where(F.col("line").isNotNull()).withColumn("line_no", F.monotonically_increasing_id())
+    return parse_glossary(numbered)

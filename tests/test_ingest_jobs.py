@@ -89,3 +89,26 @@ def test_global_row_number_matches_window(spark):
     want = {r.id: r.rn for r in df.select("id", F.row_number().over(
         Window.orderBy(F.col("k").desc(), F.col("id"))).alias("rn")).collect()}
     assert got == want
+
+
+def test_read_glossary_file_in_latin1(spark, tmp_path):
+    from ledgerwise.sources.glossary import read_glossary_file
+
+    # a made-up word list written for the test, with a comment, a line without a tab,
+    # a third field and a repeated source whose later entry must win
+    text = "# comment\nhus\thouse\nbåt\tboat\textra\nnotab\nhus\thome\n\tempty\n"
+    path = tmp_path / "glossary.txt"
+    path.write_bytes(text.encode("latin-1"))
+    got = {r.source: r.target for r in read_glossary_file(spark, str(path)).collect()}
+    assert got == {"hus": "home", "båt": "boat"}
+
+
+def test_sql_and_dsl_over_a_view_agree(spark, tiny_dir):
+    from pyspark.sql import functions as F
+    from ledgerwise.sources.files import sql_over_view
+    from ledgerwise.sources.tables import read_table
+
+    tx = read_table(spark, tiny_dir, "bank_tx")
+    via_sql = sql_over_view(tx, "tx_view_test", "SELECT tx_id, amount FROM tx_view_test WHERE amount > 0")
+    via_dsl = tx.where(F.col("amount") > 0).select("tx_id", "amount")
+    assert via_sql.exceptAll(via_dsl).count() == 0 and via_dsl.exceptAll(via_sql).count() == 0
