@@ -29,7 +29,7 @@ def posted_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posted amount as an unscaled one-element feature vector (as an array)."""
     points = C.assemble_features(posted_amounts(spark, data_dir), ["amount"])
-    return points.select("tx_id", C.features_array(points).alias("features"))
+    return points.select("tx_id", C.features_array("features").alias("features"))
 
 
 def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
