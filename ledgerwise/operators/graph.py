@@ -86,12 +86,15 @@ def top_k(scores: DataFrame, value_col: str, k: int = 5, key: str = "account_id"
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 1e-4,
-             max_iter: int = 500, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+             max_iter: int = 500, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+             check_every: int = 3) -> DataFrame:
     """``account_id, rank``: fixed point of r(v) = reset + (1-reset) * sum r(u)/out(u).
 
     Sums run over edges u -> v with parallel edges counted; vertices without out-edges
     pass nothing on and ranks are not rescaled (they average near 1).  Iterates from
-    r = 1 until no rank moves by ``tol`` or more in a round.  Each round's ranks are
+    r = 1 until no rank moves by ``tol`` or more in a round (looked at every
+    ``check_every`` rounds, so a run may take up to ``check_every - 1`` extra rounds,
+    which only brings it closer to the fixed point).  Each round's ranks are
     checkpointed to the shared folder: a round refers to the previous ranks twice, so
     without the cut the plan would double every round, and a lost executor recomputes
     only the current round.
@@ -108,7 +111,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     small = n_vertices <= broadcast_max_rows
     ranks = vertices.select("account_id", F.lit(1.0).alias("rank")).checkpoint(eager=True)
     try:
-        for _ in range(max_iter):
+        for round_no in range(1, max_iter + 1):
             side = F.broadcast(ranks) if small else ranks
             contrib = (weighted.join(side, weighted.src == side.account_id)
                        .groupBy(F.col("dst").alias("account_id"))
@@ -118,10 +121,11 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
                        .select("account_id", new_rank.alias("rank"),
                                F.abs(new_rank - F.col("rank")).alias("delta")))
             stepped = stepped.checkpoint(eager=True)
-            moved = stepped.agg(F.max("delta")).first()[0]
             ranks = stepped.select("account_id", "rank")
-            if moved is None or moved < tol:
-                break
+            if round_no % check_every == 0 or round_no == max_iter:
+                moved = stepped.agg(F.max("delta")).first()[0]
+                if moved is None or moved < tol:
+                    break
         return ranks
     finally:
         weighted.unpersist()
