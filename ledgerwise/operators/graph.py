@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, new_work_dir
+from ..sources.tables import fit_to_cores
 from .joins import BROADCAST_MAX_ROWS
 
 
@@ -103,13 +104,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     ensure_checkpoint_dir(spark)
     damp = 1.0 - reset
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_n"))
-    weighted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-                .join(out_deg, "src")
-                .select("src", "dst", (F.col("mult") / F.col("out_n")).alias("w"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    weighted = fit_to_cores(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+                            .join(out_deg, "src")
+                            .select("src", "dst", (F.col("mult") / F.col("out_n")).alias("w"))
+                            ).persist(StorageLevel.MEMORY_AND_DISK)
     n_vertices = vertices.count()
     small = n_vertices <= broadcast_max_rows
-    ranks = vertices.select("account_id", F.lit(1.0).alias("rank")).checkpoint(eager=True)
+    ranks = fit_to_cores(vertices.select("account_id", F.lit(1.0).alias("rank"))).checkpoint(eager=True)
     try:
         for round_no in range(1, max_iter + 1):
             side = F.broadcast(ranks) if small else ranks

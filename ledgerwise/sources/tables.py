@@ -36,3 +36,15 @@ def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def fit_to_cores(df: DataFrame) -> DataFrame:
+    """At most one partition per core of the cluster (narrow coalesce, never a shuffle).
+
+    For inputs persisted and scanned many times by an iterative algorithm: a shuffle can
+    leave them in far more (tiny) partitions than there are cores, and every round would
+    then pay one task per partition (adaptive execution does not shrink a cached plan's
+    partitions).  A coalesce never adds partitions, so on a large cluster, where the
+    core count is large, the input is left as it is.
+    """
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
