@@ -53,7 +53,7 @@ def kmeans_centers(spark: SparkSession, data_dir: str, k: int = 10, max_iter: in
     """
     points = fit_to_cores(posted_amounts(spark, data_dir).select("amount")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centers = C.sorted_centers(C.fit_kmeans(points, k, max_iter, seed))
+        centers = C.sorted_centers(C.fit_kmeans_restarts(points, k, max_iter, seeds=range(seed, seed + 5)))
         return C.center_table(points, centers).checkpoint(eager=True)
     finally:
         points.unpersist()
