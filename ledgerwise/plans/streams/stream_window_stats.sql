@@ -6,7 +6,7 @@ w AS (
   SELECT (floor(epoch_us(ts) / 2000000) - k) * 2000000 AS start_us, amount
   FROM debits, (SELECT unnest(range(0, 5)) AS k)
 )
-SELECT make_timestamp(CAST(start_us AS BIGINT)) AS window_start,
-       make_timestamp(CAST(start_us AS BIGINT) + 10000000) AS window_end,
+SELECT to_timestamp(CAST(start_us AS BIGINT) // 1000000) AS window_start,
+       to_timestamp(CAST(start_us AS BIGINT) // 1000000 + 10) AS window_end,
        count(*) AS n, sum(amount) AS total, sum(amount) / count(*) AS mean
 FROM w GROUP BY start_us
