@@ -77,9 +77,21 @@ class BatchReplay:
             if info.type == pafs.FileType.File and name.endswith(".parquet"):
                 self.fs.move(info.path, f"{target}/batch-{batch}-{name}")
 
-    def stream(self) -> DataFrame:
-        """The watched folder as a streaming DataFrame with the source's columns."""
-        return self.spark.readStream.schema(self.schema).parquet(self.landing_dir).select(*self.columns)
+    def stream(self, state_partitions: int | None = None) -> DataFrame:
+        """The watched folder as a streaming DataFrame with the source's columns.
+
+        The stream is read through a separate session whose shuffle partition count (also
+        the number of state-store partitions of stateful steps) is ``state_partitions``,
+        by default the smaller of the caller's setting and the cluster's core count; the
+        caller's session is left unchanged, and a restarted query keeps the count its
+        checkpoint recorded.
+        """
+        session = self.spark.newSession()
+        if state_partitions is None:
+            configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            state_partitions = min(configured, self.spark.sparkContext.defaultParallelism)
+        session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        return session.readStream.schema(self.schema).parquet(self.landing_dir).select(*self.columns)
 
     def run(self, start_query, stop_after=None) -> StreamingQuery:
         """Feed every pending batch through the query returned by ``start_query()``.
