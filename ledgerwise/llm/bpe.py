@@ -54,12 +54,14 @@ class FragmentEncoder:
         """Tokens of one fragment: the pair that was learned first is joined, again and again."""
         if (found := self.known.get(fragment)) is not None:
             return found
-        parts = list(fragment)
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
+        parts, never = list(fragment), len(self.ranks)
+        ranks = [self.ranks.get(pair, never) for pair in zip(parts, parts[1:])]
+        while ranks and (rank := min(ranks)) < never:
+            at = ranks.index(rank)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            for i in range(max(0, at - 1), min(at + 1, len(ranks))):
+                ranks[i] = self.ranks.get((parts[i], parts[i + 1]), never)
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
         self.known[fragment] = parts

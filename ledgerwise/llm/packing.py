@@ -12,6 +12,7 @@ falling size, so no turn crosses the end of a window and only the last window ha
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.llm.components import stored
 from ledgerwise.llm.settings import tokenizer_path
-from ledgerwise.llm.tokens import SPACED, PieceCache, digest, in_batches, load, read_tokenizer, text_rows
+from ledgerwise.llm.tokens import SPACED, PieceCache, byte_level_encoder, digest, in_batches, load, read_tokenizer, text_rows
 
 _QUEUED = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("task", pa.int64()), ("place", pa.int64()),
                      ("doc_tokens", pa.int64()), ("ids", pa.binary())])
@@ -40,8 +41,12 @@ def _queued(shared, version: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task, held = load(shared.value), TaskContext.get().partitionId(), {}
         kind = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-        cache = PieceCache.shared(("ids", version, kind), lambda: lambda pieces: [
-            np.array(e.ids, dtype=kind).tobytes() for e in tokenizer.encode_batch(pieces, add_special_tokens=False)])
+
+        def encoder():
+            encode = byte_level_encoder(shared.value)
+            return lambda pieces: [array("H" if kind == "<u2" else "I", ids).tobytes() for ids in encode(pieces)]
+
+        cache = PieceCache.shared(("ids", version, kind), encoder)
         end, width = np.array([end_id], dtype=kind).tobytes(), int(kind[-1])
 
         def rows():

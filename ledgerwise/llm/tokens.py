@@ -8,6 +8,7 @@ the tokenizers library and looked up afterwards; the joined ids equal those of t
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -18,6 +19,11 @@ import pyarrow as pa
 SPACED = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 VISIBLE = re.compile(r"[\S\x1c-\x1f]+")
 
+#: Text in which all libraries agree on what is a letter, a digit or white space.
+LATIN = re.compile(r"[\n\r -~\xa1-\xac\xae-\u017f]*")
+#: How byte-level BPE tokenizers of this kind split text before merging.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 #: Pieces that a worker process remembers before it starts anew.
 CACHE_PIECES = 600_000
 #: Bytes of results that leave a task in one batch, about.
@@ -51,6 +57,28 @@ def load(tokenizer_json: str):
     return _loaded[key]
 
 
+def byte_level_encoder(tokenizer_json: str) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes pieces for a byte-level BPE tokenizer without normaliser.
+
+    Pieces of Latin letters, digits and signs go through tiktoken with the same vocabulary, which
+    is several times faster and gives the same ids; all others go through the tokenizers library.
+    """
+    import tiktoken
+
+    tokenizer, parts = load(tokenizer_json), json.loads(tokenizer_json)
+    added = {token["content"] for token in parts["added_tokens"]}
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in parts["model"]["vocab"].items() if token not in added}
+    fast = tiktoken.Encoding("pieces", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        return [fast.encode_ordinary(piece) if LATIN.fullmatch(piece) and not any(a in piece for a in added)
+                else tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces]
+
+    return encode
+
+
 class PieceCache(dict):
     """What ``encode`` gives for each piece; kept by worker process under ``key``."""
 
@@ -66,13 +94,15 @@ class PieceCache(dict):
 
     def of(self, pieces: list[str]) -> list:
         """The value of each piece, in order."""
-        missing = list({piece for piece in pieces if piece not in self})
-        if missing:
+        values = list(map(self.get, pieces))
+        if None in values:
             if len(self) > CACHE_PIECES:
                 self.clear()
-                missing = list(set(pieces))
+                values = [None] * len(pieces)
+            missing = list({piece for piece, value in zip(pieces, values) if value is None})
             self.update(zip(missing, self.encode(missing)))
-        return list(map(self.__getitem__, pieces))
+            values = list(map(self.__getitem__, pieces))
+        return values
 
 
 def in_batches(rows: Iterator[tuple], schema: pa.Schema, size: Callable[[tuple], int]) -> Iterator[pa.RecordBatch]:
