@@ -20,7 +20,8 @@ from ledgerwise.llm.toxicity import may_learn, score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return score_toxicity(docs, labels, may_learn(), tuple(docs.columns)).where("predicted = 0").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text")
+    return score_toxicity(rows, labels, may_learn(), ("document",)).where("predicted = 0").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

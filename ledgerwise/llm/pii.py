@@ -179,18 +179,18 @@ def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     at = max(at, s["end"])
                 text = "".join([*parts, text[at:]])
             texts.append(text)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["kept", "text"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["others", "text"])
 
 
 def sanitise(docs: DataFrame, threshold: float = 0.5, support: int = 3) -> DataFrame:
     """``docs`` with personal data generalised to its kind and disclosing terms removed from ``text``.
 
     All rows and columns stay; overlapping spans become the mask of the first."""
-    found = find_personal_data(docs, tuple(docs.columns), threshold, support)
-    found = found.select(F.struct(*docs.columns).alias("kept"), "text", "spans")
-    kind = found.schema["kept"].dataType.simpleString()
-    out = found.mapInArrow(_masked, f"kept {kind}, text string")
-    return out.select(*(F.col("text") if c == "text" else F.col("kept")[c].alias(c) for c in docs.columns))
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct(F.lit(0).alias("0"), *others).alias("others"), "text")
+    found = find_personal_data(rows, ("others", "text"), threshold, support)
+    out = found.mapInArrow(_masked, f"others {found.schema['others'].dataType.simpleString()}, text string")
+    return out.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark, data_dir: str) -> DataFrame:

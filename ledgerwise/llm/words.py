@@ -50,23 +50,39 @@ _POWERS = _powers(_BASE, BLOCK_BYTES + 4096)
 _INVERSE_POWERS = _powers(_BASE_INVERSE, BLOCK_BYTES + 4096)
 
 
-def hash_block(encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of some UTF-8 texts, in order, and the index where each text's words start
-    (one more entry than texts)."""
+def outline(encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Some UTF-8 texts as one run of bytes, where its words start, and the index where each
+    text's words begin (one more entry than texts)."""
     raw = np.frombuffer(b"\n" + b"\n".join(encoded) + b"\n", dtype=np.uint8)
     word = _IS_WORD[raw]
     starts = np.flatnonzero(word[1:] & ~word[:-1]) + 1
     bounds = np.zeros(len(encoded) + 1, dtype=np.int64)
     np.cumsum([len(x) + 1 for x in encoded], out=bounds[1:])
-    first = np.searchsorted(starts, bounds + 1)
+    return raw, starts, np.searchsorted(starts, bounds + 1)
+
+
+def hash_words(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hashes of the words that start at ``starts``."""
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64), first
+        return np.zeros(0, dtype=np.uint64)
     if len(raw) <= len(_POWERS):
         powers, inverse = _POWERS[:len(raw)], _INVERSE_POWERS
     else:
         powers, inverse = _powers(_BASE, len(raw)), _powers(_BASE_INVERSE, len(raw))
-    sums = np.add.reduceat(_CODES[raw] * powers, starts)
-    return mix(sums * inverse[starts]), first
+    return mix(np.add.reduceat(_CODES[raw] * powers, starts) * inverse[starts])
+
+
+def word_ends(raw: np.ndarray) -> np.ndarray:
+    """Where the words end, exclusive."""
+    word = _IS_WORD[raw]
+    return np.flatnonzero(word[:-1] & ~word[1:]) + 1
+
+
+def hash_block(encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of some UTF-8 texts, in order, and the index where each text's words start
+    (one more entry than texts)."""
+    raw, starts, first = outline(encoded)
+    return hash_words(raw, starts), first
 
 
 def blocks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
