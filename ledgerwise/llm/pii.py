@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerwise.llm.components import stored
 from ledgerwise.llm.tokens import text_rows
@@ -155,9 +156,10 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), thr
     """
     kept = F.struct(*(F.col(c) for c in keep)).alias("kept")
     source = docs.select(kept, "text")
-    kind = source.schema["kept"].dataType.simpleString()
-    found = stored(source.mapInArrow(_find, f"row long, kept {kind}, spans array<struct<start:long,end:long,kind:string>>, "
-                                     "near array<struct<term:long,entity:long,context:long,start:long,end:long>>"), "personal-data")
+    schema = (StructType().add("row", "long").add(source.schema["kept"])
+              .add("spans", StructType.fromDDL("x array<struct<start:long,end:long,kind:string>>")["x"].dataType)
+              .add("near", StructType.fromDDL("x array<struct<term:long,entity:long,context:long,start:long,end:long>>")["x"].dataType))
+    found = stored(source.mapInArrow(_find, schema), "personal-data")
     near = found.where(F.size("near") > 0).select("row", F.explode("near").alias("x")).select("row", "x.*")
     terms = near.join(disclosing_terms(near, docs, threshold, support), ["term", "entity"])
     terms = terms.groupBy("row").agg(F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"))).alias("terms"))
@@ -187,9 +189,9 @@ def sanitise(docs: DataFrame, threshold: float = 0.5, support: int = 3) -> DataF
 
     All rows and columns stay; overlapping spans become the mask of the first."""
     others = [c for c in docs.columns if c != "text"]
-    rows = docs.select(F.struct(F.lit(0).alias("0"), *others).alias("others"), "text")
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("others"), "text")
     found = find_personal_data(rows, ("others", "text"), threshold, support)
-    out = found.mapInArrow(_masked, f"others {found.schema['others'].dataType.simpleString()}, text string")
+    out = found.mapInArrow(_masked, StructType().add(found.schema["others"]).add("text", "string"))
     return out.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 

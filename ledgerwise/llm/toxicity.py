@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from ledgerwise.llm.tokens import VISIBLE, PieceCache, text_rows
 
@@ -129,7 +130,7 @@ def with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["row", "features"])
 
     docs = docs.select("row", "text")
-    return docs.mapInArrow(run, f"row {docs.schema['row'].dataType.simpleString()}, features array<double>")
+    return docs.mapInArrow(run, StructType().add(docs.schema["row"]).add("features", ArrayType(DoubleType())))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, keep: tuple[str, ...] = ("doc_id",),
