@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.components import components, local_roots, stored
@@ -25,8 +25,8 @@ from ledgerwise.llm.words import mix, word_hashes
 
 #: Sizes of sets that share a layout of cells differ by this factor at most.
 CLASS_RATIO = 1.35
-#: Cells beyond those that differences can reach; a set with more empty cells also sends these.
-SPARE_CELLS = 2
+#: Cells for each one that differences can reach, and some more for short documents.
+CELL_SHARE, SPARE_CELLS = 1.6, 3
 #: Shingles held by a group at most, apart from a single longer document.
 GROUP_SHINGLES = 50_000
 
@@ -45,11 +45,12 @@ def shingle_sets(texts, words: int) -> Iterator[np.ndarray]:
 
 
 @lru_cache(maxsize=512)
-def _layout(number: int, percent: int) -> tuple[int, np.ndarray]:
-    """Largest set of a size class, and where its cells begin."""
+def _layout(number: int, percent: int) -> tuple[int, int, np.ndarray]:
+    """Largest set of a size class, how many cells linked sets agree on, and where cells begin."""
     top = int(np.ceil(10 * CLASS_RATIO ** number))
-    cells = 2 * top * (100 - percent) // (100 + percent) + 1 + SPARE_CELLS
-    return top, np.array([(i << 64) // cells for i in range(1, cells)], dtype=np.uint64)
+    reached = 2 * top * (100 - percent) // (100 + percent)
+    cells = int(reached * CELL_SHARE) + SPARE_CELLS
+    return top, cells - reached, np.array([(i << 64) // cells for i in range(1, cells)], dtype=np.uint64)
 
 
 def _class_of(size: int, percent: int) -> int:
@@ -59,31 +60,37 @@ def _class_of(size: int, percent: int) -> int:
     return number
 
 
-def cell_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One hash for the content of each cell, under every layout that a partner may use."""
+def cell_tokens(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """One hash for the content of each cell, under every layout that a partner may use, each with the
+    number of them that the set shares with any partner at least."""
     n = len(shingles)
     most = n * 100 // percent
     if most == n and (n - 1) * 100 < percent * n:
-        return np.zeros(0, dtype=np.uint64)  # only an equal set can reach the threshold
+        return []  # only an equal set can reach the threshold
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(mix(shingles), out=sums[1:])
     out = []
     for number in range(_class_of(n, percent), _class_of(most, percent) + 1):
-        begins = _layout(number, percent)[1]
+        _, agreed, begins = _layout(number, percent)
         at = np.concatenate(([0], np.searchsorted(shingles, begins), [n]))
         content = sums[at[1:]] - sums[at[:-1]]
         place = np.arange(len(content), dtype=np.uint64) + np.uint64(number << 40)
         full = at[1:] > at[:-1]
-        if (~full).sum() <= SPARE_CELLS:
+        shared = agreed - int((~full).sum())  # cells that are empty in both sets agree too
+        if shared > 0:
             content, place = content[full], place[full]
-        out.append(mix(content + mix(place + np.uint64(1))))
-    return np.concatenate(out)
+        out.append((max(shared, 1), mix(content + mix(place + np.uint64(1)))))
+    return out
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.astype(np.uint64).view(np.int64)
 
 
+def _offsets(lists: list) -> pa.Array:
+    return pa.array(np.concatenate(([0], np.cumsum([len(x) for x in lists]))).astype(np.int32))
+
+
 def _summaries(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,13 +99,15 @@ def _summaries(words: int, percent: int):
                 sizes.append(len(s))
                 keys.append(mix(np.add.reduce(mix(s + np.uint64(7)), keepdims=True))[0] if len(s) else 0)
                 groups.append((s * np.uint64(0xD6E8FEB86659FD93)).min() if len(s) else 0)
-                cells.append(_signed(cell_tokens(s, percent)) if len(s) else np.zeros(0, np.int64))
-            at = np.concatenate(([0], np.cumsum([len(c) for c in cells]))).astype(np.int32)
-            flat = np.concatenate(cells) if cells else np.zeros(0, np.int64)
+                cells.append(cell_tokens(s, percent) if len(s) else [])
+            lots = [lot for own in cells for lot in own]
+            tokens = pa.ListArray.from_arrays(_offsets([x for _, x in lots]), pa.array(
+                _signed(np.concatenate([x for _, x in lots])) if lots else np.zeros(0, np.int64)))
+            lots = pa.StructArray.from_arrays([pa.array([n for n, _ in lots], pa.int32()), tokens], ["shared", "tokens"])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()), pa.array(_signed(np.array(keys, np.uint64))),
                 pa.array(_signed(np.array(groups, np.uint64))),
-                pa.ListArray.from_arrays(pa.array(at), pa.array(flat))], ["doc_id", "n_shingles", "key", "near", "cells"])
+                pa.ListArray.from_arrays(_offsets(cells), lots)], ["doc_id", "n_shingles", "key", "near", "cells"])
     return run
 
 
@@ -189,7 +198,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     docs = docs.select("doc_id", "text")
     every = stored(docs.mapInArrow(
         _summaries(words, percent),
-        "doc_id long, n_shingles long, key long, near long, cells array<long>"), "shingle-summaries")
+        "doc_id long, n_shingles long, key long, near long, "
+        "cells array<struct<shared:int,tokens:array<long>>>"), "shingle-summaries")
 
     distinct = every.where("n_shingles > 0").groupBy("key").agg(
         F.min("near").alias("near"), F.min("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"))
@@ -199,9 +209,15 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     grouped = stored(grouped, "shingle-groups")
 
     tokens = every.join(grouped.select("key", "doc_id"), ["key", "doc_id"], "left_semi")
-    tokens = tokens.select(F.explode("cells").alias("token"), "key")
-    tokens = tokens.repartition("token").sortWithinPartitions("token").mapInArrow(_repeated, "token long, key long")
-    matrix = stored(tokens.distinct().join(grouped.select("key", "own"), "key"), "token-groups")
+    tokens = tokens.select("key", F.posexplode("cells").alias("lot", "cell")).select(
+        F.explode("cell.tokens").alias("token"), "key", "lot", "cell.shared")
+    tokens = tokens.repartition("token").sortWithinPartitions("token").mapInArrow(
+        _repeated, "token long, key long, lot int, shared int")
+    tokens = stored(tokens.distinct(), "repeated-tokens")
+    tokens = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("n")), "token")
+    frequent = F.row_number().over(Window.partitionBy("key", "lot").orderBy(F.desc("n"), "token"))
+    tokens = tokens.withColumn("place", frequent).where("place >= shared").select("token", "key")
+    matrix = stored(tokens.join(grouped.select("key", "own"), "key"), "token-groups")
     other = matrix.groupBy("token", "own").agg(F.count("*").alias("n")).withColumnRenamed("own", "with")
     opened = (matrix.join(other, "token").where("own <> with OR n > 1")
               .select("key", "own", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b")).distinct())
