@@ -19,6 +19,13 @@ from ledgerwise.llm.settings import tokenizer_path
 from ledgerwise.llm.tokens import CACHE_PIECES, VISIBLE, PieceCache, digest, in_batches, load, read_tokenizer, text_rows
 
 
+#: Pieces whose words and lower case are the same for Python and the tokenizers library.
+PLAIN = re.compile(r"[!-~À-ÖØ-öø-įĲ-ſ]*")
+PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-zß-öø-ſ0-9]+")
+#: The settings of a tokenizer for which that holds.
+PLAIN_SETTINGS = ("NFC \\s+ Lowercase", "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+")
+
+
 class FragmentEncoder:
     """Encodes white-space-free pieces of text for a BPE tokenizer with a word-end mark."""
 
@@ -34,6 +41,13 @@ class FragmentEncoder:
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         self.known: dict[tuple[str, ...], list[str]] = {}
+        self.words: dict[str, tuple[int, str, str]] = {}
+        steps = (parts.get("normalizer") or {}).get("normalizers", [])
+        rule = next(iter((parts.get("pre_tokenizer") or {}).get("pretokenizers", [])), {}).get("pattern", {}).get("Regex")
+        self.plain = PLAIN_SETTINGS == (" ".join(n.get("pattern", {}).get("Regex") or n["type"] for n in steps), rule)
+        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+        hidden = iter(range(256, 512))
+        self.bytes = {b: chr(b if b in shown else next(hidden)) for b in range(256)}
 
     def symbols(self, token: str) -> list[str]:
         """Single characters (one per byte); the last carries the word-end mark, if there is one."""
@@ -85,10 +99,27 @@ class FragmentEncoder:
     def __call__(self, pieces: list[str]) -> list[tuple[int, str, str]]:
         out = []
         for piece in pieces:
-            ids, tokens = self.tokens(piece)
-            out.append((len(ids), " ".join(map(str, ids)), " ".join(tokens)))
+            if self.plain and not any(a in piece for a in self.added) and PLAIN.fullmatch(piece):
+                found = [self.words.get(word) or self.word(word) for word in PLAIN_WORDS.findall(piece.lower())]
+                if len(found) > 1:
+                    counts, ids, tokens = zip(*found)
+                    out.append((sum(counts), " ".join(ids), " ".join(tokens)))
+                else:
+                    out += found
+            else:
+                ids, tokens = self.tokens(piece)
+                out.append((len(ids), " ".join(map(str, ids)), " ".join(tokens)))
         return out
 
+    def word(self, word: str) -> tuple[int, str, str]:
+        """Count, ids and tokens of one word in lower case, remembered."""
+        symbols = self.symbols("".join(map(self.bytes.__getitem__, word.encode())) + self.end)
+        tokens = [token for fragment in self.fragments(symbols) for token in self.merged(fragment)]
+        if len(self.words) > CACHE_PIECES:
+            self.words.clear()
+        self.words[word] = found = (len(tokens), " ".join(str(self.ids[t]) for t in tokens), " ".join(tokens))
+        return found
+
 
 _ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.string()), ("decoded", pa.string())])
 
