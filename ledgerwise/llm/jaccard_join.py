@@ -26,7 +26,7 @@ from ledgerwise.llm.words import mix, word_hashes
 #: Sizes of sets that share a layout of cells differ by this factor at most.
 CLASS_RATIO = 1.35
 #: Cells for each one that differences can reach, and some more for short documents.
-CELL_SHARE, SPARE_CELLS = 1.6, 3
+CELL_SHARE, SPARE_CELLS = 1.3, 3
 #: Shingles held by a group at most, apart from a single longer document.
 GROUP_SHINGLES = 50_000
 
@@ -93,13 +93,15 @@ def _offsets(lists: list) -> pa.Array:
 
 def _summaries(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {0}
         for batch in batches:
             sizes, keys, groups, cells = [], [], [], []
             for s in shingle_sets(batch.column(1).to_pylist(), words):
                 sizes.append(len(s))
                 keys.append(mix(np.add.reduce(mix(s + np.uint64(7)), keepdims=True))[0] if len(s) else 0)
                 groups.append((s * np.uint64(0xD6E8FEB86659FD93)).min() if len(s) else 0)
-                cells.append(cell_tokens(s, percent) if len(s) else [])
+                cells.append(cell_tokens(s, percent) if keys[-1] not in seen else [])  # once for all copies here
+                seen.add(keys[-1])
             lots = [lot for own in cells for lot in own]
             tokens = pa.ListArray.from_arrays(_offsets([x for _, x in lots]), pa.array(
                 _signed(np.concatenate([x for _, x in lots])) if lots else np.zeros(0, np.int64)))
@@ -208,8 +210,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         "key", "doc_id", F.xxhash64("near", F.coalesce(F.pmod(F.xxhash64("key"), "parts"), F.lit(0))).alias("own"))
     grouped = stored(grouped, "shingle-groups")
 
-    tokens = every.join(grouped.select("key", "doc_id"), ["key", "doc_id"], "left_semi")
-    tokens = tokens.select("key", F.posexplode("cells").alias("lot", "cell")).select(
+    tokens = every.select("key", F.posexplode("cells").alias("lot", "cell")).select(
         F.explode("cell.tokens").alias("token"), "key", "lot", "cell.shared")
     tokens = tokens.repartition("token").sortWithinPartitions("token").mapInArrow(
         _repeated, "token long, key long, lot int, shared int")
