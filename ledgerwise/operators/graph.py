@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, new_work_dir
-from ..sources.tables import fit_to_cores
+from ..sources.tables import stored_by_size
 from .joins import BROADCAST_MAX_ROWS
 
 
@@ -104,13 +104,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     ensure_checkpoint_dir(spark)
     damp = 1.0 - reset
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_n"))
-    weighted = fit_to_cores(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    weighted = stored_by_size(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
                             .join(out_deg, "src")
                             .select("src", "dst", (F.col("mult") / F.col("out_n")).alias("w"))
                             ).persist(StorageLevel.MEMORY_AND_DISK)
     n_vertices = vertices.count()
     small = n_vertices <= broadcast_max_rows
-    ranks = fit_to_cores(vertices.select("account_id", F.lit(1.0).alias("rank"))).checkpoint(eager=True)
+    ranks = stored_by_size(vertices.select("account_id", F.lit(1.0).alias("rank")))
     try:
         for round_no in range(1, max_iter + 1):
             side = F.broadcast(ranks) if small else ranks
@@ -126,8 +126,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
             if round_no % check_every == 0 or round_no == max_iter:
                 moved = stepped.agg(F.max("delta")).first()[0]
                 if moved is None or moved < tol:
-                    break
-        return ranks
+                    return ranks
+        raise RuntimeError(f"ranks still moved by {moved} after {max_iter} rounds")
     finally:
         weighted.unpersist()
 

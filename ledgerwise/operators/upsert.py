@@ -35,7 +35,9 @@ def _progress_dir(ledger_dir: str) -> str:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -88,4 +90,5 @@ def read_ledger(tx: DataFrame, ledger_dir: str) -> DataFrame:
     spark = tx.sparkSession
     rows = spark.read.parquet(_rows_dir(ledger_dir))
     copies = tx.groupBy("tx_id").agg(F.count(F.lit(1)).alias("copies"))
-    return rows.join(copies, "tx_id").select(*LEDGER_COLUMNS, "first_batch", "copies")
+    first_batch = F.col("first_batch").cast("bigint").alias("first_batch")  # a folder name is read as int
+    return rows.join(copies, "tx_id").select(*LEDGER_COLUMNS, first_batch, "copies")

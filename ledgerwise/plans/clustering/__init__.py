@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ...operators import clustering as C
 from ...operators.ledger import first_copies
 from ...session import new_work_dir
-from ...sources.tables import fit_to_cores, read_table
+from ...sources.tables import stored_by_size, read_table
 
 # A four-cluster model of amounts: high debits, everyday debits, credits, large credits.
 FIXED_CENTERS = [-274.76, -21.98, 510.72, 1696.50]
@@ -51,7 +51,7 @@ def kmeans_centers(spark: SparkSession, data_dir: str, k: int = 10, max_iter: in
     The points are persisted for the fit and the size count, and the k-row result is
     checkpointed before they are released.
     """
-    points = fit_to_cores(posted_amounts(spark, data_dir).select("amount")).persist(StorageLevel.MEMORY_AND_DISK)
+    points = stored_by_size(posted_amounts(spark, data_dir).select("amount")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centers = C.sorted_centers(C.fit_kmeans_restarts(points, k, max_iter, seeds=range(seed, seed + 5)))
         return C.center_table(points, centers).checkpoint(eager=True)
@@ -63,7 +63,7 @@ def kmeans_amount_job(spark: SparkSession, data_dir: str, k: int = 4, max_iter:
                       seed: int = 42, model_dir: str | None = None) -> DataFrame:
     """Fit four clusters to convergence, save the model, and score probe amounts with the
     saved model.  Rows: 'center' (cluster, centre, size) and 'probe' (cluster, probe)."""
-    points = fit_to_cores(posted_amounts(spark, data_dir).select("amount")).persist(StorageLevel.MEMORY_AND_DISK)
+    points = stored_by_size(posted_amounts(spark, data_dir).select("amount")).persist(StorageLevel.MEMORY_AND_DISK)
     model = C.fit_kmeans(points, k, max_iter, seed, tol=1e-9)
     path = model_dir or new_work_dir(spark, "kmeans-model")
     model.write().overwrite().save(path)

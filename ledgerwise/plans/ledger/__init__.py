@@ -104,8 +104,8 @@ def cached_ledger_report(spark: SparkSession, data_dir: str,
     return L.cached_ledger_report(posted_ledger(spark, data_dir).select("tx_id", "amount"), level)
 
 
-def approx_active_accounts(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct posting accounts per booking month (HyperLogLog++).
+def approx_active_accounts(spark: SparkSession, data_dir: str, log2_bins: int = 14) -> DataFrame:
+    """Approximate distinct posting accounts per booking month (HyperLogLog).
 
     Repeated rows cannot change a distinct count, so no deduplication shuffle is needed;
     the sketch is merged map-side, so only one small sketch per month and task moves.
@@ -114,7 +114,7 @@ def approx_active_accounts(spark: SparkSession, data_dir: str, rsd: float = 0.02
     day = parse_day("date")
     return (tx.where(day.isNotNull())
               .groupBy(month_of(day).alias("month"))
-              .agg(F.approx_count_distinct("account_id", rsd).alias("accounts")))
+              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("account_id", log2_bins)).alias("accounts")))
 
 
 def account_balance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ...sources.csv_lines import parse_tx_lines, rejected_tx_lines, tx_fields, i
 from ...sources.glossary import parse_glossary
 from ...sources.tables import read_table
 from ...streaming.alerts import PriorAlerts, RunningAlerts, WindowAllAlerts, WindowNewAlerts
-from ...streaming.replay import BatchReplay
+from ...streaming.replay import BatchReplay, is_written
 from ...streaming.state import BatchTable, batches_in
 
 LINE_ROW = ["line_id", "batch_no", "date", "desc", "amount"]
@@ -257,24 +257,27 @@ def stream_window_stats(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def translation_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                       files: int = 8) -> DataFrame:
+                       triggers: int = 8) -> DataFrame:
     """Book lines arriving as a stream, translated word by word with the glossary.
 
     The glossary is parsed once and kept for every micro-batch; the books are staged as
-    files and read one file per trigger.
+    files, as many as their size asks for, and read in about ``triggers`` micro-batches.  A
+    restart on the same ``work_dir`` goes on with the files already staged.
     """
     work = _work(spark, work_dir, "translation-stream")
     glossary = parse_glossary(read_table(spark, data_dir, "glossary_lines")).checkpoint(eager=True)
     lines = read_table(spark, data_dir, "corpus_lines")
     staged = os.path.join(work, "staged")
-    lines.repartitionByRange(files, "doc_id", "line_no").write.mode("overwrite").parquet(staged)
+    if not is_written(staged):
+        lines.repartitionByRange("doc_id", "line_no").write.mode("overwrite").parquet(staged)
+    files = len(spark.read.schema(lines.schema).parquet(staged).inputFiles())
     sink = BatchTable(spark, os.path.join(work, "sink"), "trigger")
 
     def write(df, epoch_id):
         out = T.translate_lines(df, glossary).drop("n_known")
         sink.write(out.withColumn("trigger", F.lit(epoch_id).cast("bigint")))
 
-    query = (spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(staged)
+    query = (spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", max(1, -(-files // triggers))).parquet(staged)
              .writeStream.foreachBatch(write).trigger(availableNow=True)
              .option("checkpointLocation", _checkpoint(work)).start())
     query.awaitTermination()

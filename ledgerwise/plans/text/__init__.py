@@ -150,14 +150,14 @@ def translated_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.translated_word_counts(_lines(spark, data_dir), glossary(spark, data_dir))
 
 
-def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_vocabulary_size(spark: SparkSession, data_dir: str, log2_bins: int = 14) -> DataFrame:
     """Approximate distinct words per book and overall (row with null doc_id).
 
-    One rollup over the exploded words computes both levels with HyperLogLog++ sketches
-    merged map-side; no exact distinct set is ever gathered.
+    One rollup over the exploded words computes both levels with HyperLogLog sketches
+    merged map-side, which count short books exactly; no exact distinct set is ever gathered.
     """
     w = T.explode_words(_lines(spark, data_dir), "default", keep=("doc_id",))
-    return (w.rollup("doc_id").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
+    return (w.rollup("doc_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", log2_bins)).alias("distinct_words"))
              .where(F.col("distinct_words") > 0))
 
 

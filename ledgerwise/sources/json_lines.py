@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TX_JSON_SCHEMA = "date string, desc string, amount double"
+_NUMBER = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL\(.*)$"
 
 
 def _col(c) -> Column:
@@ -19,7 +20,17 @@ def _col(c) -> Column:
 
 
 def json_record(line) -> Column:
-    return F.from_json(_col(line), TX_JSON_SCHEMA, {"mode": "PERMISSIVE"})
+    """The three fields, or null where the line does not fit.  A variant keeps each value's own
+    type, so a number in quotes or an object in place of a text is not taken for one.  The line is read
+    as the only item of a list, since the parser ignores what follows a complete value."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), _col(line), F.lit("]")))
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+
+    good = (kind("$[0].date") == "STRING") & (kind("$[0].desc") == "STRING") & kind("$[0].amount").rlike(_NUMBER) & kind("$[1]").isNull()
+    return F.when(good, F.struct(*(F.try_variant_get(parsed, f"$[0].{name}", type_).alias(name)
+                                   for name, type_ in (c.split() for c in TX_JSON_SCHEMA.split(", ")))))
 
 
 def fits(rec: Column) -> Column:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import new_work_dir
+
 TABLES = ("bank_tx", "tx_feed_lines", "tx_json_lines", "transfers", "corpus_lines",
           "glossary_lines", "letter_codes", "people")
 
@@ -38,13 +40,14 @@ def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
-def fit_to_cores(df: DataFrame) -> DataFrame:
-    """At most one partition per core of the cluster (narrow coalesce, never a shuffle).
+def stored_by_size(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared working folder and read back, for inputs that an
+    iterative algorithm scans again and again.
 
-    For inputs persisted and scanned many times by an iterative algorithm: a shuffle can
-    leave them in far more (tiny) partitions than there are cores, and every round would
-    then pay one task per partition (adaptive execution does not shrink a cached plan's
-    partitions).  A coalesce never adds partitions, so on a large cluster, where the
-    core count is large, the input is left as it is.
+    Rows are rebalanced by bytes before the write, so the number of partitions follows the
+    size of the data, neither a session's shuffle setting nor the number of cores.
     """
-    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "sized")
+    df.hint("rebalance").write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

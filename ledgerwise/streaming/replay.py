@@ -1,12 +1,12 @@
 """Replay a table as a stream, one trigger per arrival batch.
 
 The table is staged once as Parquet, one folder per batch (a single parallel write that
-keeps the batch number as a column).  A feeder then moves the staged files of each
-batch, in ascending order, into a flat folder watched by the Parquet file stream
-source, and waits for the query to process them before moving the next batch; so every
-micro-batch holds exactly one arrival batch.  Moving files is the atomic hand-over file
-stream sources expect, costs no Spark job, and never copies data: the whole replay
-reads the table once to stage it and once in the stream.
+keeps the batch number as a column).  A feeder then moves the staged folder of each
+batch, in ascending order, to where the Parquet file stream source looks for them, and
+waits for the query to process them before moving the next batch.  A batch is moved as a
+whole by renaming its folder, however many files it has, so no trigger can see a part of
+it and a crash cannot leave one behind.  Nothing is copied: the whole replay reads the
+table once to stage it and once in the stream.
 
 On restart the feeder continues after the highest batch already moved, and the query
 resumes from its checkpoint: nothing is fed or processed twice.
@@ -22,6 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 STAGE_KEY = "replay_batch"
+#: Rows of the replayed table for each partition of a stream's state.
+STATE_ROWS = 500_000
+
+
+def is_written(folder: str) -> bool:
+    """Whether a Spark job has written ``folder`` to its end."""
+    fs, path = pafs.FileSystem.from_uri(BatchReplay._uri(os.path.join(folder, "_SUCCESS")))
+    return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
 class BatchReplay:
@@ -69,29 +77,28 @@ class BatchReplay:
         return max(landed) if landed else None
 
     def land(self, batch) -> None:
-        """Move one staged batch's files into the watched folder."""
-        folder = self._path(os.path.join(self.stage_dir, f"{STAGE_KEY}={batch}"))
-        target = self._path(self.landing_dir)
-        for info in self.fs.get_file_info(pafs.FileSelector(folder, recursive=False)):
-            name = os.path.basename(info.path)
-            if info.type == pafs.FileType.File and name.endswith(".parquet"):
-                self.fs.move(info.path, f"{target}/batch-{batch}-{name}")
+        """Move one staged batch into the watched folder, all at once."""
+        self.fs.move(self._path(os.path.join(self.stage_dir, f"{STAGE_KEY}={batch}")),
+                     self._path(os.path.join(self.landing_dir, f"batch-{batch}")))
 
     def stream(self, state_partitions: int | None = None) -> DataFrame:
         """The watched folder as a streaming DataFrame with the source's columns.
 
         The stream is read through a separate session whose shuffle partition count (also
         the number of state-store partitions of stateful steps) is ``state_partitions``,
-        by default the smaller of the caller's setting and the cluster's core count; the
-        caller's session is left unchanged, and a restarted query keeps the count its
-        checkpoint recorded.
+        by default one for every ``STATE_ROWS`` rows of the table; the caller's session is
+        left unchanged, and a restarted query keeps the count its checkpoint recorded.
+        State is kept in RocksDB, which spills to disk.
         """
         session = self.spark.newSession()
         if state_partitions is None:
-            configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            state_partitions = min(configured, self.spark.sparkContext.defaultParallelism)
+            staged = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(
+                self.stage_dir, self.landing_dir)
+            state_partitions = staged.count() // STATE_ROWS + 4
+        session.conf.set("spark.sql.streaming.stateStore.providerClass",
+                         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-        return session.readStream.schema(self.schema).parquet(self.landing_dir).select(*self.columns)
+        return session.readStream.schema(self.schema).parquet(os.path.join(self.landing_dir, "*")).select(*self.columns)
 
     def run(self, start_query, stop_after=None) -> StreamingQuery:
         """Feed every pending batch through the query returned by ``start_query()``.

@@ -55,7 +55,9 @@ class BatchTable:
     def read(self) -> DataFrame | None:
         try:
             df = self.spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return df.withColumn(self.part_col, F.col(self.part_col).cast("bigint"))
 
@@ -69,7 +71,9 @@ class BatchTable:
         data_fields = [f for f in schema.fields if f.name != self.part_col]
         try:
             df = self.spark.read.schema(StructType(data_fields)).parquet(self.folder(batch))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
         if self.part_col in schema.fieldNames():
             df = df.withColumn(self.part_col, F.lit(batch).cast(schema[self.part_col].dataType))
