@@ -22,19 +22,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def age_band_pairs(people: DataFrame, lo: int = 0, hi: int = 5,
-                   key: str = "person_id") -> DataFrame:
+                   key: str = "person_id", slices: int = 16) -> DataFrame:
     """Every (man, woman) pair with ``lo <= man.age - woman.age <= hi``.
 
     A literal BETWEEN plans a nested-loop join over all pairs.  Instead each man is
-    expanded to the ``hi - lo + 1`` woman ages that qualify and joined on age, an
-    equi-join that shuffles on age; adaptive skew handling splits popular ages.
+    expanded to the ``hi - lo + 1`` woman ages that qualify and joined on age.  There are
+    only about a hundred ages, so the women of each age are dealt over ``slices`` and every
+    man meets each slice: the pairs of one age come from as many tasks.
     """
     men = (people.where(F.col("sex") == "M").where(F.col("age").isNotNull())
            .select(F.col(key).alias("m_id"), F.col("name").alias("m_name"), F.col("age").alias("m_age"))
-           .withColumn("f_age", F.explode(F.sequence(F.col("m_age") - hi, F.col("m_age") - lo))))
+           .withColumn("f_age", F.explode(F.sequence(F.col("m_age") - hi, F.col("m_age") - lo)))
+           .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
     women = (people.where(F.col("sex") == "F").where(F.col("age").isNotNull())
-             .select(F.col(key).alias("f_id"), F.col("name").alias("f_name"), F.col("age").alias("f_age")))
-    return (men.join(women, "f_age")
+             .select(F.col(key).alias("f_id"), F.col("name").alias("f_name"), F.col("age").alias("f_age"),
+                     F.pmod(F.xxhash64(key), F.lit(slices)).cast("int").alias("slice")))
+    return (men.join(women, ["f_age", "slice"])
                .select("m_id", "m_name", "m_age", "f_id", "f_name", F.col("f_age").cast("int")))
 
 

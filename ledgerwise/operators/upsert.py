@@ -6,7 +6,8 @@ with dynamic partition overwrite, then records b as merged.  Because a batch onl
 replaces its own partition and only reads earlier ones, rerunning a batch changes
 nothing, and a job stopped at any point resumes at the batch after the last recorded one.
 
-Scale note: each merge anti-joins the batch against the tx_id column of the earlier
+Scale note: the pending batches are staged once by batch number, so a merge reads only its own
+rows of the input.  Each merge anti-joins the batch against the tx_id column of the earlier
 partitions (Parquet reads only that column); the batch side is small and shuffled by
 tx_id, and adaptive execution broadcasts it when it is.
 """
@@ -19,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
 from .ledger import first_copies
 
 LEDGER_COLUMNS = ("tx_id", "account_id", "ts", "date", "desc", "amount")
@@ -66,18 +68,24 @@ def merge_batch(tx: DataFrame, batch_no: int, ledger_dir: str) -> None:
           .partitionBy("batch_no").parquet(_progress_dir(ledger_dir)))
 
 
+def staged_by_batch(tx: DataFrame) -> DataFrame:
+    """``tx`` written once with a folder for each batch, balanced by size, and read from there."""
+    path = new_work_dir(tx.sparkSession, "staged-batches")
+    tx.hint("rebalance", F.col("batch_no")).write.partitionBy("batch_no").parquet(path)
+    return tx.sparkSession.read.schema(tx.schema).parquet(path)
+
+
 def upsert_batches(tx: DataFrame, ledger_dir: str, stop_after: int | None = None) -> int | None:
     """Merge every batch after the last merged one, in ascending order.
 
     ``stop_after`` stops once that batch is merged (to interrupt a run on purpose).
     Returns the last merged batch.
     """
-    spark = tx.sparkSession
-    done = last_merged_batch(spark, ledger_dir)
-    pending = tx.select("batch_no").distinct()
+    done = last_merged_batch(tx.sparkSession, ledger_dir)
     if done is not None:
-        pending = pending.where(F.col("batch_no") > done)
-    for (b,) in pending.orderBy("batch_no").collect():
+        tx = tx.where(F.col("batch_no") > done)
+    tx = staged_by_batch(tx)
+    for (b,) in tx.select("batch_no").distinct().orderBy("batch_no").collect():
         merge_batch(tx, b, ledger_dir)
         done = b
         if stop_after is not None and b >= stop_after:

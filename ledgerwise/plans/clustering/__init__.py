@@ -65,6 +65,8 @@ def kmeans_amount_job(spark: SparkSession, data_dir: str, k: int = 4, max_iter:
     saved model.  Rows: 'center' (cluster, centre, size) and 'probe' (cluster, probe)."""
     points = stored_by_size(posted_amounts(spark, data_dir).select("amount")).persist(StorageLevel.MEMORY_AND_DISK)
     model = C.fit_kmeans(points, k, max_iter, seed, tol=1e-9)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"the clusters still moved after {max_iter} rounds")
     path = model_dir or new_work_dir(spark, "kmeans-model")
     model.write().overwrite().save(path)
     saved = PipelineModel.load(path)

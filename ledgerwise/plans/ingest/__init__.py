@@ -13,7 +13,7 @@ from ...functions.money import parse_day
 from ...session import new_work_dir
 from ...sources import csv_lines, json_lines
 from ...sources.files import integer_range, save_table, scan_text
-from ...sources.tables import read_table
+from ...sources.tables import read_table, stored_by_size
 
 
 def scan_csv_lenient(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -29,14 +29,15 @@ def scan_json_lines(spark: SparkSession, data_dir: str, quarantine_dir: str | No
 
 
 def ledger_csv_report(spark: SparkSession, data_dir: str, dsl: bool = False) -> DataFrame:
-    """Count, top credits, top debits and long descriptions of the valid CSV lines."""
-    valid = scan_csv_lenient(spark, data_dir).drop("batch_no")
+    """Count, top credits, top debits and long descriptions of the valid CSV lines, which are
+    parsed once and stored for the sections."""
+    valid = stored_by_size(scan_csv_lenient(spark, data_dir).drop("batch_no"))
     return line_report_dsl(valid) if dsl else line_report_sql(valid, view="tx_csv_lines")
 
 
 def ledger_json_report(spark: SparkSession, data_dir: str, dsl: bool = False) -> DataFrame:
     """The same report over the fitting JSON lines."""
-    valid = scan_json_lines(spark, data_dir)
+    valid = stored_by_size(scan_json_lines(spark, data_dir))
     return line_report_dsl(valid) if dsl else line_report_sql(valid, view="tx_json_lines_valid")
 
 

@@ -20,8 +20,9 @@ the partitions present are exactly the processed batches.
 
 Scale notes: per-batch partial counts and sums are ``groupBy`` aggregates combined
 map-side, so a hot account costs one row per task before the shuffle.  Alerts join the
-batch's debits to one stats row per key, which adaptive execution broadcasts when it is
-small and otherwise splits by skew.  State holds one row per key (running means), the
+batch's debits to the stats of their key through slices of each key, so that a hot account's
+debits spread over many tasks (adaptive execution is off inside a stateful stream); bank-wide
+stats are a few rows and are broadcast.  State holds one row per key (running means), the
 last ``window`` batches' partials per key (window means), or the last ``window``
 batches' debits (window re-tests), never the whole history.  Within-batch ordering for
 :class:`PriorAlerts` is split into time buckets so one account never lands in one task.
@@ -40,6 +41,8 @@ from .state import BatchTable, Progress
 
 FACTOR = 1.33
 PART = "processed_batch"
+# Slices that one key's debits are dealt over when they meet the key's stats.
+SLICES = 64
 
 
 def _with_mean(df: DataFrame) -> DataFrame:
@@ -88,6 +91,15 @@ class _Handler:
     def process(self, debits: DataFrame, batch) -> list[DataFrame]:
         raise NotImplementedError
 
+    def with_mean_of_key(self, debits: DataFrame, stats: DataFrame) -> DataFrame:
+        """``debits`` with the ``mean`` of their key, from ``stats`` with one row per key."""
+        means = stats.select(*self.keys, "batch_no", "mean")
+        if not self.keys:
+            return debits.join(F.broadcast(means), "batch_no")
+        sliced = debits.withColumn("_slice", F.pmod(F.xxhash64(*self.row_cols), F.lit(SLICES)))
+        slices = sliced.select(*self.keys, "_slice").distinct()
+        return sliced.join(means.join(slices, self.keys), [*self.keys, "_slice", "batch_no"])
+
     def rows(self, kind: str) -> DataFrame | None:
         df = self.out.read()
         return None if df is None else df.where(F.col("kind") == kind)
@@ -115,7 +127,7 @@ class RunningAlerts(_Handler):
                   .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"),
                        F.coalesce(F.sum("total"), F.lit(0.0)).alias("total")))
         current = _with_mean(merged).withColumn("batch_no", F.lit(batch).cast("bigint"))
-        flagged = (debits.join(current.drop("n", "total"), self.keys + ["batch_no"])
+        flagged = (self.with_mean_of_key(debits, current)
                    .where(exceeds_mean("amount", "mean", self.factor))
                    .select(*self.row_cols, pct_of_mean("amount", "mean").alias("pct")))
         stats = current.join(part.select(*self.keys), self.keys, "left_semi") if self.keys else current
@@ -149,7 +161,7 @@ class WindowNewAlerts(_Handler):
         stats = _with_mean(kept.groupBy(*self.keys).agg(
             F.sum("n").cast("bigint").alias("n"), F.sum("total").alias("total"))
             .withColumn("batch_no", F.lit(batch).cast("bigint")))
-        flagged = (debits.join(stats.drop("n", "total"), self.keys + ["batch_no"])
+        flagged = (self.with_mean_of_key(debits, stats)
                    .where(exceeds_mean("amount", "mean", self.factor))
                    .select(*self.row_cols, pct_of_mean("amount", "mean").alias("pct")))
         parts = [_tag(flagged, "alert"), _tag(kept, "state")]
@@ -180,7 +192,7 @@ class WindowAllAlerts(_Handler):
         in_windows = rows.where(lo <= hi).withColumn("window_end", F.explode(F.sequence(lo, hi)))
         stats = _with_mean(in_windows.groupBy("window_end").agg(
             F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
-        flagged = (in_windows.join(stats.drop("n", "total"), "window_end")
+        flagged = (in_windows.join(F.broadcast(stats.drop("n", "total")), "window_end")
                    .where(exceeds_mean("amount", "mean", self.factor))
                    .select("window_end", *self.row_schema.fieldNames(),
                            pct_of_mean("amount", "mean").alias("pct")))
@@ -219,8 +231,9 @@ class PriorAlerts(_Handler):
         ranked = (rows.withColumn("in_n", F.count(F.lit(1)).over(inside))
                       .withColumn("in_s", F.coalesce(F.sum("amount").over(inside), F.lit(0.0))))
         prev_cols = prev.select(*keys, F.col("n").alias("prev_n"), F.col("total").alias("prev_total"))
-        joined = (ranked.join(per_bucket.select(*keys, "_bucket", "bucket_n", "bucket_s"), keys + ["_bucket"])
-                        .join(prev_cols, keys, "left"))
+        before_bucket = (per_bucket.select(*keys, "_bucket", "bucket_n", "bucket_s")
+                         .join(prev_cols, keys, "left"))
+        joined = ranked.join(before_bucket, keys + ["_bucket"])
         prior_n = (F.coalesce("prev_n", F.lit(0)) + F.col("bucket_n") + F.col("in_n")).cast("bigint")
         prior_s = F.coalesce("prev_total", F.lit(0.0)) + F.col("bucket_s") + F.col("in_s")
         scored = (joined.withColumn("prior_n", prior_n)
