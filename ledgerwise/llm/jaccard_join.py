@@ -62,7 +62,10 @@ def _class_of(size: int, percent: int) -> int:
 
 def cell_tokens(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
     """One hash for the content of each cell, under every layout that a partner may use, each with the
-    number of them that the set shares with any partner at least."""
+    number of them that the set shares with any partner at least.
+
+    A layout has cells enough for its largest sets.  Differences with the partners of a smaller set
+    reach fewer of them, so the last cells of its layout are left out by as many."""
     n = len(shingles)
     most = n * 100 // percent
     if most == n and (n - 1) * 100 < percent * n:
@@ -71,7 +74,8 @@ def cell_tokens(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarra
     np.cumsum(mix(shingles), out=sums[1:])
     out = []
     for number in range(_class_of(n, percent), _class_of(most, percent) + 1):
-        _, agreed, begins = _layout(number, percent)
+        top, agreed, begins = _layout(number, percent)
+        reached = (n + min(top, most)) * (100 - percent) // (100 + percent)
         at = np.concatenate(([0], np.searchsorted(shingles, begins), [n]))
         content = sums[at[1:]] - sums[at[:-1]]
         place = np.arange(len(content), dtype=np.uint64) + np.uint64(number << 40)
@@ -79,6 +83,8 @@ def cell_tokens(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarra
         shared = agreed - int((~full).sum())  # cells that are empty in both sets agree too
         if shared > 0:
             content, place = content[full], place[full]
+        sent = len(content) - (len(begins) + 1 - agreed - reached)
+        content, place = content[:sent], place[:sent]
         out.append((max(shared, 1), mix(content + mix(place + np.uint64(1)))))
     return out
 
@@ -91,35 +97,56 @@ def _offsets(lists: list) -> pa.Array:
     return pa.array(np.concatenate(([0], np.cumsum([len(x) for x in lists]))).astype(np.int32))
 
 
-def _summaries(words: int, percent: int):
+def _key(shingles: np.ndarray) -> int:
+    """One hash for a whole set; 0 for an empty one."""
+    return mix(np.add.reduce(mix(shingles + np.uint64(7)), keepdims=True))[0] if len(shingles) else 0
+
+
+def _summaries(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = {0}
         for batch in batches:
-            sizes, keys, groups, cells = [], [], [], []
+            sizes, keys, groups = [], [], []
             for s in shingle_sets(batch.column(1).to_pylist(), words):
                 sizes.append(len(s))
-                keys.append(mix(np.add.reduce(mix(s + np.uint64(7)), keepdims=True))[0] if len(s) else 0)
+                keys.append(_key(s))
                 groups.append((s * np.uint64(0xD6E8FEB86659FD93)).min() if len(s) else 0)
-                cells.append(cell_tokens(s, percent) if keys[-1] not in seen else [])  # once for all copies here
-                seen.add(keys[-1])
-            lots = [lot for own in cells for lot in own]
-            tokens = pa.ListArray.from_arrays(_offsets([x for _, x in lots]), pa.array(
-                _signed(np.concatenate([x for _, x in lots])) if lots else np.zeros(0, np.int64)))
-            lots = pa.StructArray.from_arrays([pa.array([n for n, _ in lots], pa.int32()), tokens], ["shared", "tokens"])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()), pa.array(_signed(np.array(keys, np.uint64))),
-                pa.array(_signed(np.array(groups, np.uint64))),
-                pa.ListArray.from_arrays(_offsets(cells), lots)], ["doc_id", "n_shingles", "key", "near", "cells"])
+                pa.array(_signed(np.array(groups, np.uint64)))], ["doc_id", "n_shingles", "key", "near"])
+    return run
+
+
+def _cells(words: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {0}
+        for batch in batches:
+            keys, lots = [], []
+            for s in shingle_sets(batch.column(0).to_pylist(), words):
+                key = _key(s)
+                if key not in seen:  # once for all copies here
+                    seen.add(key)
+                    own = cell_tokens(s, percent)
+                    keys += [key] * len(own)
+                    lots += own
+            tokens = _signed(np.concatenate([x for _, x in lots])) if lots else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(_signed(np.array(keys, np.uint64))), pa.array([n for n, _ in lots], pa.int32()),
+                pa.ListArray.from_arrays(_offsets([x for _, x in lots]), pa.array(tokens))], ["key", "shared", "tokens"])
     return run
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by ``token``, those whose token another row has as well."""
+    """Of rows sorted by ``token`` and ``key``, those whose token another key has as well, each once."""
     last, open_ = None, False  # the row before, and whether it is still to be sent if repeated
     for batch in batches:
-        if not batch.num_rows:
+        token, key = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        new = np.ones(len(token), dtype=bool)
+        new[1:] = (token[1:] != token[:-1]) | (key[1:] != key[:-1])
+        if last is not None and len(new):
+            new[0] = (last.column(0)[0].as_py(), last.column(1)[0].as_py()) != (token[0], key[0])
+        if not new.any():
             continue
-        token = batch.column(0).to_numpy(zero_copy_only=False)
+        batch, token = batch.filter(pa.array(new)), token[new]
         same = token[1:] == token[:-1]
         keep = np.zeros(len(token), dtype=bool)
         keep[1:] |= same
@@ -136,9 +163,8 @@ def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = list(shingle_sets(batch.column(0).to_pylist(), words))
-            keys = [mix(np.add.reduce(mix(s + np.uint64(7)), keepdims=True))[0] if len(s) else 0 for s in held]
             yield pa.RecordBatch.from_arrays([
-                pa.array(_signed(np.array(keys, np.uint64))), pa.array([s.tobytes() for s in held], pa.binary())],
+                pa.array(_signed(np.array([_key(s) for s in held], np.uint64))), pa.array([s.tobytes() for s in held], pa.binary())],
                 ["key", "shingles"])
     return run
 
@@ -199,9 +225,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     every = stored(docs.mapInArrow(
-        _summaries(words, percent),
-        "doc_id long, n_shingles long, key long, near long, "
-        "cells array<struct<shared:int,tokens:array<long>>>"), "shingle-summaries")
+        _summaries(words), "doc_id long, n_shingles long, key long, near long"), "shingle-summaries")
 
     distinct = every.where("n_shingles > 0").groupBy("key").agg(
         F.min("near").alias("near"), F.min("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"))
@@ -210,13 +234,13 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         "key", "doc_id", F.xxhash64("near", F.coalesce(F.pmod(F.xxhash64("key"), "parts"), F.lit(0))).alias("own"))
     grouped = stored(grouped, "shingle-groups")
 
-    tokens = every.select("key", F.posexplode("cells").alias("lot", "cell")).select(
-        F.explode("cell.tokens").alias("token"), "key", "lot", "cell.shared")
-    tokens = tokens.repartition("token").sortWithinPartitions("token").mapInArrow(
-        _repeated, "token long, key long, lot int, shared int")
-    tokens = stored(tokens.distinct(), "repeated-tokens")
+    tokens = docs.select("text").mapInArrow(_cells(words, percent), "key long, shared int, tokens array<long>")
+    tokens = tokens.select(F.explode("tokens").alias("token"), "key", "shared")
+    tokens = tokens.repartition("token").sortWithinPartitions("token", "key").mapInArrow(
+        _repeated, "token long, key long, shared int")
+    tokens = stored(tokens, "repeated-tokens")
     tokens = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("n")), "token")
-    frequent = F.row_number().over(Window.partitionBy("key", "lot").orderBy(F.desc("n"), "token"))
+    frequent = F.row_number().over(Window.partitionBy("key", "shared").orderBy(F.desc("n"), "token"))
     tokens = tokens.withColumn("place", frequent).where("place >= shared").select("token", "key")
     matrix = stored(tokens.join(grouped.select("key", "own"), "key"), "token-groups")
     other = matrix.groupBy("token", "own").agg(F.count("*").alias("n")).withColumnRenamed("own", "with")
