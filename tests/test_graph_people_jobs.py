@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -90,17 +92,21 @@ def test_filtered_rankings_keep_isolated_vertices(spark, tiny_dir):
         assert abs(rows[v].rank - expected[v]) <= 1e-3 * expected[v]
 
 
-def test_transfer_graph_report_degrees(spark, tiny_dir):
-    df = graph_jobs.transfer_graph_report(spark, tiny_dir)
-    rows = df.collect()
-    assert {(r.graph, r.measure) for r in rows} == {
-        (g, m) for g in ("all", "over_100") for m in ("in", "out", "degree", "pagerank")}
-    top_in = [(r.account_id, r.value) for r in sorted(rows, key=lambda r: r.rank)
-              if r.graph == "all" and r.measure == "in"]
-    _, expected = run_sql(tiny_dir, """
-        WITH e AS (SELECT DISTINCT src, dst, amount FROM transfers)
-        SELECT dst, count(*) c FROM e GROUP BY dst ORDER BY c DESC, dst LIMIT 5""")
-    assert top_in == [(d, float(c)) for d, c in expected]
+def test_every_section_of_the_transfer_graph_report(spark, tiny_dir):
+    rows = graph_jobs.transfer_graph_report(spark, tiny_dir).collect()
+    assert len(rows) == 40
+    _, edges = run_sql(tiny_dir, "SELECT DISTINCT src, dst, amount FROM transfers")
+    vertices = {e[0] for e in edges} | {e[1] for e in edges}
+    for graph, kept in (("all", edges), ("over_100", [e for e in edges if e[2] > 100])):
+        received, sent = Counter(e[1] for e in kept), Counter(e[0] for e in kept)
+        top = {m: [(r.account_id, r.value) for r in sorted(rows, key=lambda r: r.rank) if (r.graph, r.measure) == (graph, m)]
+               for m in ("in", "out", "degree", "pagerank")}
+        for measure, n in (("in", received), ("out", sent), ("degree", received + sent)):
+            expected = sorted(((v, float(n[v])) for v in vertices), key=lambda x: (-x[1], x[0]))[:5]
+            assert top[measure] == expected, (graph, measure)
+        ranks = _dense_pagerank([e[:2] for e in kept], vertices)
+        for (account, value), best in zip(top["pagerank"], sorted(ranks.values(), reverse=True)):
+            assert value == pytest.approx(ranks[account], rel=1e-3) == pytest.approx(best, rel=2e-3)
 
 
 def test_subtract_rows_keeps_repeats(spark):

@@ -44,8 +44,26 @@ def test_replay_gives_one_batch_per_trigger(spark, stream_dir, tmp_path):
     assert order == sorted(order)
 
 
+def test_alerts_against_the_mean_of_earlier_debits(spark, tmp_path):
+    """Made-up debits of two accounts; means before each debit are worked out by hand."""
+    from pyspark.sql.types import LongType, StructField
+    from ledgerwise.streaming.alerts import PriorAlerts
+
+    rows = [(1, 7, 0, "2024-01-01 10:00:00", -10.0), (2, 7, 0, "2024-01-01 10:01:00", -20.0),
+            (3, 7, 0, "2024-01-01 11:00:00", -14.0), (4, 7, 1, "2024-01-02 10:00:00", -30.0),
+            (5, 8, 1, "2024-01-02 10:00:00", -5.0)]
+    df = spark.createDataFrame(rows, "tx_id long, account_id long, batch_no long, ts string, amount double")
+    df = df.withColumn("ts", df.ts.cast("timestamp"))
+    alerts = PriorAlerts(spark, str(tmp_path), ["account_id"], [StructField("account_id", LongType())],
+                         ["tx_id", "account_id", "batch_no", "amount"])
+    for batch in (0, 1):
+        alerts(df.where(f"batch_no = {batch}"), [batch])
+    got = {r.tx_id: (r.prior_n, r.prior_mean) for r in alerts.result().collect()}
+    assert got == {1: (0, None), 2: (1, -10.0), 4: (3, pytest.approx(-44 / 3)), 5: (0, None)}
+
+
 def test_alert_variants_on_a_small_fixture(spark, tmp_path):
-    """Four alert semantics separated by a made-up fixture (windows of two batches)."""
+    """Three alert semantics separated by a made-up fixture (windows of two batches)."""
     from pyspark.sql.types import DoubleType, LongType, StringType, StructField
     from ledgerwise.streaming.alerts import RunningAlerts, WindowAllAlerts, WindowNewAlerts
 
