@@ -2,8 +2,8 @@
 
 Addresses and numbers are found by pattern.  Each distinct value is a protected entity, and the
 words beside it are its context.  Over the whole corpus, a term discloses an entity as far as
-seeing the term predicts the entity: its contexts with the entity, over all documents that hold
-the term.  Terms above the threshold are marked wherever they stand beside that entity, since
+seeing the term predicts the entity: different texts with both side by side, over all different
+texts that hold the term.  Terms above the threshold are marked wherever they stand beside that entity, since
 they would reveal it even after the entity itself is masked.
 """
 
@@ -111,31 +111,32 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             all_near.append(near)
         rows = pa.array(range(number, number + batch.num_rows), pa.int64())
         number += batch.num_rows
-        yield pa.RecordBatch.from_arrays([rows, batch.column(0), pa.array(all_spans, pa.list_(_SPAN)), pa.array(all_near, pa.list_(_NEAR))],
-                                         ["row", "kept", "spans", "near"])
+        yield pa.RecordBatch.from_arrays([rows, batch.column(0), batch.column(2), pa.array(all_spans, pa.list_(_SPAN)),
+                                          pa.array(all_near, pa.list_(_NEAR))], ["row", "kept", "content", "spans", "near"])
 
 
 def _holders(bits: np.ndarray):
-    """Hashes of the distinct words of each text that the filter lets through."""
+    """Hashes of the distinct words of each text that the filter lets through, with the text's content hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for _, held in blocks(batch.column(0).to_pylist()):
+            found, contents = [], batch.column(1).to_numpy()
+            for begin, held in blocks(batch.column(0).to_pylist()):
                 hashes, first = hash_block([x.translate(None, b".,;:!?()\"'") for x in held])
                 place = hashes & np.uint64((1 << FILTER_BITS) - 1)
                 at = np.flatnonzero(bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1))
                 doc = np.searchsorted(first, at, side="right")
-                found.append(np.unique(np.stack([doc, hashes[at].view(np.int64)]), axis=1)[1])
+                doc, term = np.unique(np.stack([doc, hashes[at].view(np.int64)]), axis=1)
+                found.append((term, contents[begin + doc - 1]))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["term"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["term", "content"])
     return run
 
 
 def disclosing_terms(near: DataFrame, docs: DataFrame, threshold: float, support: int) -> DataFrame:
     """``term``, ``entity`` of terms with at least ``support`` different contexts beside the entity, of
-    which the entity stands in at least the share ``threshold`` of all documents with the term."""
-    pairs = near.groupBy("term", "entity").agg(F.count_distinct("context").alias("together")).where(F.col("together") >= support)
-    pairs = stored(pairs, "term-entities")
+    which it stands beside the term in at least the share ``threshold`` of all different texts with the term."""
+    pairs = near.groupBy("term", "entity").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("content").alias("together"))
+    pairs = stored(pairs.where(F.col("contexts") >= support).drop("contexts"), "term-entities")
     place = F.col("term").bitwiseAND((1 << FILTER_BITS) - 1)
     words = pairs.groupBy(F.shiftright(place, 6).alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast((term & {(1 << FILTER_BITS) - 1}) & 63 AS int))")).alias("bits")).collect()
@@ -144,7 +145,8 @@ def disclosing_terms(near: DataFrame, docs: DataFrame, threshold: float, support
         bits[r["at"]] = r["bits"]
     if not words:
         return pairs.select("term", "entity")
-    counted = docs.select("text").mapInArrow(_holders(bits.view(np.uint64)), "term long").groupBy("term").agg(F.count("*").alias("holders"))
+    held = docs.select("text", F.xxhash64("text")).mapInArrow(_holders(bits.view(np.uint64)), "term long, content long")
+    counted = held.groupBy("term").agg(F.count_distinct("content").alias("holders"))
     return pairs.join(counted, "term").where(F.col("together") >= threshold * F.col("holders")).select("term", "entity")
 
 
@@ -153,15 +155,15 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), thr
 
     Returns the columns ``keep`` of each row of ``docs`` and ``spans``, an array of ``start``, ``end``
     (exclusive, in code points) and ``kind`` (one of ``KINDS`` or ``term``) in order of start and kind.
-    A null or empty text has none.  Repeated rows are all kept; copies of a context count once.
+    A null or empty text has none.  Repeated rows are all kept; copies of a text or context count once.
     """
     kept = F.struct(*(F.col(c) for c in keep)).alias("kept")
-    source = docs.select(kept, "text")
-    schema = (StructType().add("row", "long").add(source.schema["kept"])
+    source = docs.select(kept, "text", F.xxhash64("text").alias("content"))
+    schema = (StructType().add("row", "long").add(source.schema["kept"]).add("content", "long")
               .add("spans", StructType.fromDDL("x array<struct<start:long,end:long,kind:string>>")["x"].dataType)
               .add("near", StructType.fromDDL("x array<struct<term:long,entity:long,context:long,start:long,end:long>>")["x"].dataType))
     found = stored(source.mapInArrow(_find, schema), "personal-data")
-    near = found.where(F.size("near") > 0).select("row", F.explode("near").alias("x")).select("row", "x.*")
+    near = found.where(F.size("near") > 0).select("row", "content", F.explode("near").alias("x")).select("row", "content", "x.*")
     terms = near.join(disclosing_terms(near, docs, threshold, support), ["term", "entity"])
     terms = terms.groupBy("row").agg(F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"))).alias("terms"))
     spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.expr(

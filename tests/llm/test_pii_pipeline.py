@@ -52,6 +52,17 @@ def test_disclosing_terms_are_marked_beside_their_entity(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def marked_terms(spark, texts):
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [{texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == "term"}
+            for r in sorted(found, key=lambda r: r["doc_id"])]
+
+
+def test_copies_do_not_hide_disclosing_terms(spark):
+    texts = [f"note{i} by Zorbax, jo@ex.com today{i}" for i in range(3)] * 3
+    assert marked_terms(spark, texts) == [{"Zorbax,", "by"}] * 9
+
+
 def test_documents(spark, sf_dir):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
     for r in document_personal_data(spark, sf_dir).collect():
