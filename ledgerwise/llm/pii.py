@@ -35,6 +35,9 @@ _CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _VISIBLE = re.compile(r"\S+")
+#: Punctuation at the end of a word; white space with the punctuation before the next word.
+_AFTER_WORD = re.compile(r"[.,;:!?()\"']++(?!\S)")
+_BEFORE_WORD = re.compile(r"\s+[.,;:!?()\"']*")
 
 #: Words on either side of an entity that are its context.
 CONTEXT_WORDS = 6
@@ -87,6 +90,12 @@ _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.strin
 _NEAR = pa.struct([("term", pa.int64()), ("entity", pa.int64()), ("context", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
+def plain_words(text: str) -> str:
+    """The words of a text as terms are compared: in small letters, without punctuation at their ends,
+    and with one space before each."""
+    return _BEFORE_WORD.sub(" ", " " + _AFTER_WORD.sub("", text)).lower()
+
+
 def _hashes(words: list[str]) -> np.ndarray:
     """One hash for each word; white space inside counts as a letter."""
     return hash_block([re.sub(r"\s", "_", w).encode("utf-8", "replace") or b"_" for w in words])[0].view(np.int64)
@@ -103,7 +112,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start, end, _ in spans:
                 beside = [(s, e) for s, e in _context(text, start, end) if not any(s < e2 and s2 < e for s2, e2 in taken)]
                 if beside:
-                    words = [text[s:e].strip(".,;:!?()\"'").lower() for s, e in beside]
+                    words = [plain_words(text[s:e]).strip() for s, e in beside]
                     *terms, entity, context = _hashes([*words, text[start:end].lower(), "_".join(words)]).tolist()
                     near += [dict(term=t, entity=entity, context=context, start=s, end=e)
                              for t, w, (s, e) in zip(terms, words, beside) if w]
@@ -120,8 +129,8 @@ def _holders(bits: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, contents = [], batch.column(1).to_numpy()
-            for begin, held in blocks(batch.column(0).to_pylist()):
-                hashes, first = hash_block([x.translate(None, b".,;:!?()\"'") for x in held])
+            for begin, held in blocks([plain_words(text or "") for text in batch.column(0).to_pylist()]):
+                hashes, first = hash_block(held)
                 place = hashes & np.uint64((1 << FILTER_BITS) - 1)
                 at = np.flatnonzero(bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1))
                 doc = np.searchsorted(first, at, side="right")
@@ -146,6 +155,7 @@ def disclosing_terms(near: DataFrame, docs: DataFrame, threshold: float, support
     if not words:
         return pairs.select("term", "entity")
     held = docs.select("text", F.xxhash64("text")).mapInArrow(_holders(bits.view(np.uint64)), "term long, content long")
+    held = held.unionByName(near.select("term", "content"))  # a term may touch its entity without a space between
     counted = held.groupBy("term").agg(F.count_distinct("content").alias("holders"))
     return pairs.join(counted, "term").where(F.col("together") >= threshold * F.col("holders")).select("term", "entity")
 

@@ -63,6 +63,12 @@ def test_copies_do_not_hide_disclosing_terms(spark):
     assert marked_terms(spark, texts) == [{"Zorbax,", "by"}] * 9
 
 
+def test_disclosing_terms_in_any_spelling(spark):
+    names = ["Élodie", "Öztürk", "O'Brien", "A.4711", "(ΝΊΚΟΣ)", "name:"]
+    texts = [f"{i}a{n} {i}b{n} {name}{'' if name == 'name:' else chr(160)}u{n}@ex.com" for n, name in enumerate(names) for i in range(3)]
+    assert marked_terms(spark, texts) == [{name} for name in names for _ in range(3)]
+
+
 def test_documents(spark, sf_dir):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
     for r in document_personal_data(spark, sf_dir).collect():
