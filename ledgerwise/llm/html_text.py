@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerwise.llm.tokens import text_rows
 
-#: Comments, elements whose content is no markup, tags, and anything between.
-_PARTS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe|select|head)\b.*?(?:</\1\s*>|\Z)"
+#: Comments, elements whose content is no markup (a self-closed svg has none), tags, and anything between.
+_PARTS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe|select)\b"
+                    r"(?:(?<=svg)(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+(?<=/)>|.*?(?:</\1\s*>|\Z))"
                     r"|<[!?][^>]*(?:>|\Z)|</?([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<|[^<]+", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -28,6 +29,9 @@ _WORD = re.compile(r"[a-z]+")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
+#: Tags that open no element here.  A head holds no text once titles, styles and scripts are left out, and
+#: whatever cannot stand in it ends it, with or without an end tag.
+IGNORED = VOID | {"head"}
 #: A start tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -89,7 +93,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         flush()
         links = 0
-        if tag in VOID:
+        if tag in IGNORED:
             continue
         if tag in BREAKS_P and nodes[open_[-1]].tag == "p":
             open_.pop()

@@ -49,6 +49,14 @@ def test_main_text(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_pages_without_head_end_and_with_closed_drawings(spark):
+    pages = [ARTICLE, ARTICLE.replace("</head>", ""), ARTICLE.replace("</head><body>", ""),
+             ARTICLE.replace("<h1>", "<svg class='a>b' /><h1>"), ARTICLE.replace("<h1>", "<svg><text>no</text></svg><h1>")]
+    rows = [(i, "u", html) for i, html in enumerate(pages)]
+    got = {r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {"A & B\nFirst bold text\nSecond — one, with words enough to read."}
+
+
 def test_articles_of_all_pages(spark, sf_dir):
     import re
     from html import unescape
