@@ -1,8 +1,10 @@
 """Near copies among embeddings by sorted projection passes.
 
-Each pass sorts all vectors by 63 random hyperplane signs, so that vectors at a small angle tend
-to stand close together, and compares each with the next ones in a bounded window.  The number
-of passes follows from the table's size and the threshold.  Verified pairs of all passes are
+Each pass sorts all vectors by the sides of 63 random hyperplanes that they lie on, so that close
+vectors tend to stand close together, and compares each with the next ones in a bounded window.
+Every hyperplane goes through the middle of the vectors that it divides, so that it halves them
+also where many point in a similar direction.  The number of passes follows from how crowded the
+surroundings of the vectors are found to be.  Verified pairs of all passes are
 united; links inside the united groups are then counted exactly.
 """
 
@@ -23,6 +25,10 @@ from ledgerwise.llm.nearest import matrix, usable
 WINDOW = 256
 #: Chance that a pair just at the threshold is missed by all passes, about.
 MISS = 0.001
+#: Vectors that show where they crowd, at most, and how many of them a cell of close ones has on average.
+SAMPLE, CELL_ROWS = 8_192, 32
+#: Pairs and passes that the number of passes is measured with, and the fewest passes.
+TRIED, TRIAL_PASSES, LEAST_PASSES = 1_000, 16, 4
 #: Vectors of a group that one task compares with as many others.
 BLOCK_ROWS = 2_000
 
@@ -33,24 +39,83 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def passes_needed(rows: int, cosine: float) -> int:
-    """A pair meets in a pass if it agrees on the signs that narrow the table down to a window;
-    a tenth is taken off for windows that end with their partition."""
-    signs = max(1.0, np.log2(max(rows, 2) / WINDOW))
-    meets = 0.9 * (1 - np.arccos(cosine) / np.pi) ** signs
-    return int(np.ceil(np.log(MISS) / np.log(1 - meets)))
-
-
-def _keys(passes: int):
+class Pass:
+    """Random hyperplanes, each moved to the mean of the vectors that agree on all planes before it.
+
+    A sample shows these means for the first planes; the others go through the mean of the last cell."""
+
+    def __init__(self, seed: int, sample: np.ndarray):
+        self.seed = seed
+        planes = self.planes(sample.shape[1])
+        depth = max(0, int(np.log2(max(len(sample), 1) / CELL_ROWS)))
+        cell, mean = np.zeros(len(sample), np.int64), sample.mean(axis=0, keepdims=True)
+        self.means, self.sizes, self.borders = [mean], [np.array([len(sample)])], []
+        for level in range(depth):
+            self.borders.append(mean @ planes[:, level])
+            cell = 2 * cell + (sample @ planes[:, level] > self.borders[-1][cell])
+            size, order, mean = np.bincount(cell, minlength=2 << level), np.argsort(cell, kind="stable"), np.repeat(mean, 2, axis=0)
+            held = np.flatnonzero(size)
+            mean[held] = np.add.reduceat(sample[order], (np.cumsum(size) - size)[held]) / size[held, None]
+            self.means.append(mean)
+            self.sizes.append(size)
+        self.rest = (mean @ planes[:, depth:]).astype(np.float32)
+
+    def planes(self, dim: int) -> np.ndarray:
+        return np.random.default_rng(self.seed).normal(size=(dim, 63))
+
+    def routing(self) -> Pass:
+        """This pass without what only :meth:`meets` needs."""
+        self.means = self.sizes = None
+        return self
+
+    def keys(self, vectors: np.ndarray) -> np.ndarray:
+        at, cell = vectors @ self.planes(vectors.shape[1]), np.zeros(len(vectors), np.int64)
+        for level, border in enumerate(self.borders):
+            cell = 2 * cell + (at[:, level] > border[cell])
+        left = 63 - len(self.borders)
+        return (cell << left) + (at[:, len(self.borders):] > self.rest[cell]) @ (1 << np.arange(left - 1, -1, -1, dtype=np.int64))
+
+    def meets(self, a: np.ndarray, b: np.ndarray, rows: int) -> np.ndarray:
+        """Chance that the planes that narrow ``rows`` vectors down to a window leave each pair together."""
+        at, cell, chance = a @ self.planes(a.shape[1]), np.zeros(len(a), np.int64), np.ones(len(a))
+        for level, (mean, size) in enumerate(zip(self.means, self.sizes)):
+            x, y = a - mean[cell], b - mean[cell]
+            cosine = (x * y).sum(axis=1) / np.maximum(np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1), 1e-12)
+            planes = np.maximum(np.log2(np.maximum(size[cell], 1) * rows / self.sizes[0][0] / WINDOW), 0)
+            if level < len(self.borders):
+                planes = np.minimum(planes, 1)
+            chance *= (1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi) ** planes
+            if level < len(self.borders):
+                cell = 2 * cell + (at[:, level] > self.borders[level][cell])
+        return chance
+
+
+def passes_needed(sample: np.ndarray, rows: int, cosine: float) -> int:
+    """Passes after which a pair just at the threshold has been missed with a chance of ``MISS``, also in
+    the most crowded surroundings that the sample shows.
+
+    The pairs tried reach from a vector towards the closest one that it does not link with.  A tenth
+    is taken off for windows that end with their partition."""
+    own = sample[:TRIED]
+    to = own @ sample.T
+    to[to >= cosine] = -np.inf
+    own, to = own[np.isfinite(to).any(axis=1)], to[np.isfinite(to).any(axis=1)]
+    if not len(own):
+        return LEAST_PASSES
+    other = sample[to.argmax(axis=1)] - to.max(axis=1)[:, None] * own
+    other = cosine * own + (1 - cosine ** 2) ** 0.5 * other / np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-12)
+    meets = 0.9 * np.mean([Pass(i, sample).meets(own, other, rows) for i in range(TRIAL_PASSES)], axis=0)
+    return max(LEAST_PASSES, int(np.ceil(np.log(MISS) / np.log(1 - np.quantile(meets, 0.01)))))
+
+
+def _keys(passes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             own = unit(matrix(batch.column(1)))
-            for i in range(passes):
-                planes = np.random.default_rng(i).normal(size=(own.shape[1], 63))
-                key = (own @ planes > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), i, np.int32)), pa.array(key), *batch.columns],
+            for i, each in enumerate(passes.value):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), i, np.int32)), pa.array(each.keys(own)), *batch.columns],
                                                  ["pass", "key", "vec_id", "embedding"])
     return run
 
@@ -131,8 +196,11 @@ def near_copies(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
                       .select("vec_id", "embedding", "copies"), "distinct-vectors")
     n, dim = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     kind = distinct.schema["embedding"].dataType.simpleString()
+    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow().column(0).combine_chunks()
+    sample = unit(matrix(sample)) if n else np.zeros((0, 1))
+    passes = [Pass(i, sample).routing() for i in range(passes_needed(sample, n, cosine))] if n else []
     keyed = distinct.select("vec_id", "embedding").mapInArrow(
-        _keys(passes_needed(n, cosine)), f"pass int, key long, vec_id long, embedding {kind}")
+        _keys(distinct.sparkSession.sparkContext.broadcast(passes)), f"pass int, key long, vec_id long, embedding {kind}")
     keyed = keyed.repartitionByRange("pass", "key", "vec_id").sortWithinPartitions("pass", "key", "vec_id")
     found = components(keyed.mapInArrow(_windows(cosine), "a long, b long"), "vector-components")
     members = distinct.join(found.withColumnRenamed("node", "vec_id"), "vec_id")

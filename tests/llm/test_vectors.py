@@ -76,3 +76,16 @@ def test_copies_against_brute_force(spark):
     for i in range(len(data)):
         assert got[i] == (links[i].sum() - 1, root[i], root[i] == i), i
     assert all(got[i] == (0, i, True) for i in (90000, 90001, 90002, 90003, 90100))
+
+
+def test_copies_among_vectors_of_similar_direction(spark):
+    rng = np.random.default_rng(0)
+    data = rng.normal(size=(6000, 64))
+    data[:5000, 0] = 0  # most have a cosine of about 0.8 with each other, and every second one of 600 links with the one before
+    for i in range(0, 600, 2):
+        data[i + 1] = 0.525 * data[i] + 0.851 * data[i + 1]
+    data[:5000, 0] = 2 * np.linalg.norm(data[:5000], axis=1)
+    own = data / np.linalg.norm(data, axis=1, keepdims=True)
+    a, b = np.nonzero(np.triu(own @ own.T >= 0.9, 1))
+    group = near_copies(frame(spark, data, odd=False)).toPandas().set_index("vec_id").component_id
+    assert len(a) > 200 and np.mean(group[a].to_numpy() == group[b].to_numpy()) >= 0.995
