@@ -2,11 +2,13 @@
 
 Word counts cover all training documents.  The most frequent words have their own place in the
 network's output; all others share classes by their looks and are told apart by their counts.
-The network itself is fitted on a bounded sample of training documents.
+Word classes and the network are learned from all training documents too: each task trains on its
+own ones, and the weights are averaged after each round.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +25,10 @@ from ledgerwise.llm.words import blocks, hash_words, outline, word_ends
 LISTED_WORDS, CLASS_WORDS, TOPICS = 2_000, 48, 8
 #: Words whose counts every task holds (16 bytes each); rarer ones are joined.
 HELD_WORDS = 400_000
-#: Documents that the network is fitted on, and parallel streams for that.
-SAMPLE, STREAMS = 1_500, 64
+#: Rounds over all training documents, parallel streams of a task, and tokens that it holds at a time.
+ROUNDS, STREAMS, HELD_TOKENS = 2, 64, 1_000_000
+#: Random directions that show which words share texts.
+DIRECTIONS = 40
 
 #: The token at the end of a text.
 END = np.int64(-1)
@@ -65,16 +69,56 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def _group_words(words: np.ndarray, texts: list[np.ndarray]) -> list[np.ndarray]:
+def _summed(parts: DataFrame, name: str) -> np.ndarray | None:
+    """Sum of the arrays that tasks give as bytes, added up in tasks first; None if there are none."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for part in batch.column(0):
+                part = np.frombuffer(part.as_py())
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+
+    total = None
+    for r in stored(parts, name).mapInArrow(add, "part binary").toLocalIterator():
+        part = np.frombuffer(r["part"])
+        total = part if total is None else total + part
+    return total
+
+
+def _directions(counts: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(np.random.default_rng(0).normal(size=(len(counts), min(DIRECTIONS, len(counts)))))[0]
+
+
+def _shared_texts(words: np.ndarray, counts: np.ndarray):
+    """The matrix of how much words share texts, times random directions, over a task's texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order, weight = np.argsort(words), 1 / np.sqrt(counts + 1)[:, None]
+        directions = (weight * _directions(counts)).astype(np.float32)
+        total = np.zeros(directions.shape)
+        for batch in batches:
+            for found, _, first in tokens(batch.column(0).to_pylist()):
+                at = order[np.minimum(np.searchsorted(words[order], found), len(words) - 1)]
+                for begin in range(0, len(first) - 1, 1_000):
+                    part = first[begin:begin + 1_001]
+                    own = np.flatnonzero(words[at[part[0]:part[-1]]] == found[part[0]:part[-1]]) + part[0]
+                    seen = np.zeros((len(part) - 1, len(words)), np.float32)
+                    seen[np.searchsorted(part, own, side="right") - 1, at[own]] = 1
+                    total += seen.T @ (seen @ directions / (seen.sum(axis=1, keepdims=True) + 1))
+        yield pa.RecordBatch.from_arrays([pa.array([(weight * total).tobytes()], pa.binary())], ["part"])
+    return run
+
+
+def _group_words(words: np.ndarray, counts: np.ndarray, shared: np.ndarray | None) -> list[np.ndarray]:
     """Words (most frequent first) in classes: those that share texts, then those of like frequency."""
-    order = np.argsort(words)
-    seen = np.zeros((len(words), len(texts)), np.float32)
-    for j, text in enumerate(texts):
-        at = np.searchsorted(words[order], text)
-        at = at[words[order][np.minimum(at, len(words) - 1)] == text]
-        seen[order[at], j] = 1
-    seen /= np.sqrt(seen.sum(axis=1, keepdims=True) + 1) * np.sqrt(seen.sum(axis=0) + 1)
-    place = seen @ np.linalg.eigh(seen.T @ seen)[1][:, -TOPICS:] if len(texts) >= TOPICS else np.zeros((len(words), 1))
+    directions = _directions(counts)
+    shared = np.zeros(directions.shape) if shared is None else shared.reshape(directions.shape)
+    inner = directions.T @ shared
+    size, axes = np.linalg.eigh((inner + inner.T) / 2)
+    good = size > 1e-6 * max(size.max(), 1e-12)
+    left, length, _ = np.linalg.svd(shared @ (axes[:, good] / np.sqrt(size[good])), full_matrices=False)
+    place = (left * length)[:, :TOPICS] if good.any() else np.zeros((len(words), 1))
     place /= np.linalg.norm(place, axis=1, keepdims=True) + 1e-9
     centres = place[np.random.default_rng(0).permutation(len(words))[:TOPICS]]
     for _ in range(15):
@@ -106,19 +150,48 @@ class Vocabulary:
                 np.where(known, self.counts[at], -1))
 
 
-def _fit(vocabulary: Vocabulary, groups: list[np.ndarray], texts: list[tuple[np.ndarray, np.ndarray]]) -> GatedNetwork:
+def _train(shared):
+    """Weights after training on a task's texts, times its tokens, and these tokens' number."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, network = shared.value
+        network, held, size, total = copy.deepcopy(network), [], 0, 0
+
+        def learn():
+            steps = -(-size // STREAMS)  # the last stream is filled up from the beginning
+            network.train(*(np.resize(np.concatenate(x), steps * STREAMS).reshape(STREAMS, steps).T for x in zip(*held)), rounds=1)
+
+        for batch in batches:
+            for words, looks, _ in tokens(batch.column(0).to_pylist()):
+                held.append(vocabulary.look_up(words, looks)[:2])
+                size, total = size + len(words), total + len(words)
+                if size >= HELD_TOKENS:
+                    learn()
+                    held, size = [], 0
+        if size:
+            learn()
+        if total:
+            part = np.concatenate([*(v.ravel() for v in network.p.values()), [1.0]]).astype(np.float64) * total
+            yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary())], ["part"])
+    return run
+
+
+def _fit(vocabulary: Vocabulary, groups: list[np.ndarray], rare: np.ndarray, texts: DataFrame) -> GatedNetwork:
     network = GatedNetwork(len(groups) + LOOKS, len(groups), CLASS_WORDS)
+    share = []
     for c, group in enumerate(groups):
         n = vocabulary.counts[np.searchsorted(vocabulary.words, group)]
         network.p["word_bias"][c] = -30
         network.p["word_bias"][c, :len(group)] = np.log(n / n.sum())
-    if texts:
-        classes, members, _ = vocabulary.look_up(*(np.concatenate(x) for x in zip(*texts)))
-        share = np.bincount(classes, minlength=len(groups) + LOOKS) + 0.5
-        network.p["class_bias"][:] = np.log(share / share.sum())
-        steps = len(classes) // STREAMS
-        if steps:
-            network.train(*(x[:steps * STREAMS].reshape(STREAMS, steps).T for x in (classes, members)))
+        share.append(n.sum())
+    share = np.concatenate([share, rare])
+    network.p["class_bias"][:] = np.log(share / share.sum())
+    for _ in range(ROUNDS if groups else 0):
+        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, network))
+        total = _summed(texts.mapInArrow(_train(shared), "part binary"), "trained-weights")
+        network, at = copy.deepcopy(network), 0
+        for k, v in network.p.items():
+            network.p[k] = (total[at:at + v.size] / total[-1]).reshape(v.shape).astype(np.float32)
+            at += v.size
     return network
 
 
@@ -144,13 +217,10 @@ def score_documents(docs: DataFrame, may_learn: Column) -> DataFrame:
         least = r["n"]
     frequent = counts.where(F.col("n") >= least).select("word", "n").toArrow()
     words, n = (frequent.column(i).to_numpy() for i in range(2))
-    listed = words[np.lexsort((words, -n))][:LISTED_WORDS]
-
-    chosen = learned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("text").toArrow().column(0).to_pylist()
-    texts = [(w[a:b], k[a:b]) for w, k, first in tokens(chosen) for a, b in zip(first, first[1:])]
-    groups = _group_words(listed, [np.unique(w) for w, _ in texts]) if len(listed) else []
+    top = np.lexsort((words, -n))[:LISTED_WORDS]
+    listed, often, texts = words[top], n[top], learned.select("text")
+    groups = _group_words(listed, often, _summed(texts.mapInArrow(_shared_texts(listed, often), "part binary"), "shared-texts")) if len(listed) else []
     vocabulary = Vocabulary(words, n, groups)
-    network = _fit(vocabulary, groups, texts)
 
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     rare = np.ones(LOOKS)  # by look: count of all words without an own output, and distinct ones, and one unseen
@@ -162,6 +232,7 @@ def score_documents(docs: DataFrame, may_learn: Column) -> DataFrame:
         taken = counts.where(F.col("n") >= int(n[np.isin(words, listed)].min())).toArrow()
         mine = np.isin(taken.column("word").to_numpy(), listed)
         np.subtract.at(rare, taken.column("look").to_numpy()[mine], taken.column("n").to_numpy()[mine] + 1)
+    network = _fit(vocabulary, groups, rare, texts)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network, np.log10(rare)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.language_model import document_likelihoods, score_documents
+from ledgerwise.llm.language_model import LOOKS, Vocabulary, _summed, _train, document_likelihoods, score_documents
 from ledgerwise.llm.recurrent import GatedNetwork
 
 
@@ -44,6 +44,14 @@ def test_odd_rows(spark):
     assert len(alone) == len(rows) and all(r["train_tokens"] == r["n_known"] == 0 for r in alone)
 
 
+def test_every_training_document_is_learned_from(spark):
+    rng = np.random.default_rng(0)
+    seen = spark.createDataFrame([(i, " ".join(f"w{x}" for x in rng.integers(0, 50, 20))) for i in range(3000)], "doc_id long, text string")
+    parts = _summed(seen.select("text").repartition(5).mapInArrow(_train(spark.sparkContext.broadcast(
+        (Vocabulary(np.zeros(0, np.int64), np.zeros(0, np.int64), []), GatedNetwork(LOOKS, 0, 48)))), "part binary"), "test-weights")
+    assert parts[-1] == 3000 * 21
+
+
 def test_probabilities_sum_to_one_and_gradients_are_right():
     rng = np.random.default_rng(0)
     net = GatedNetwork(5, 2, 3, hidden=4)
