@@ -48,3 +48,28 @@ def exceeds_mean(amount, mean, factor: float) -> Column:
 def pct_of_mean(amount, mean) -> Column:
     """floor(100 * |amount / mean|) as a whole percentage."""
     return F.floor(F.lit(100.0) * F.abs(F.try_divide(_col(amount), _col(mean)))).cast("bigint")
+
+
+# Amounts as exact decimals.  Products and sums of this type keep all six places.
+EXACT_AMOUNT = "decimal(22,6)"
+
+
+def exact(amount) -> Column:
+    """The amount as the decimal number it is written as, so that sums and ties are exact."""
+    return _col(amount).cast(EXACT_AMOUNT)
+
+
+def _hundredfold(amount, n) -> Column:
+    return F.abs(exact(amount)) * F.lit(100) * _col(n).cast("decimal(11,0)")
+
+
+def exceeds_exact_mean(amount, total, n, percent: int) -> Column:
+    """Whether ``|amount|`` is above ``percent`` hundredths of ``|total / n|``, without rounding;
+    ``total`` is a sum of exact amounts."""
+    return _hundredfold(amount, n) > F.lit(percent) * F.abs(_col(total))
+
+
+def pct_of_exact_mean(amount, total, n) -> Column:
+    """floor(100 * |amount / (total / n)|) without rounding; null where the total is zero."""
+    whole = F.call_function("div", _hundredfold(amount, n), F.nullif(F.abs(_col(total)), F.lit(0)))
+    return whole.cast("bigint")

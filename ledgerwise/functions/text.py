@@ -6,6 +6,8 @@ Each returns an ``array<string>`` Column; callers ``explode`` or aggregate it.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -111,3 +113,34 @@ def upper_letters(line) -> Column:
 def strip_ws(s) -> Column:
     """Remove leading and trailing white space (tabs and carriage returns included)."""
     return F.regexp_replace(_col(s), r"^\s+|\s+\z", "")
+
+
+@dataclass(frozen=True)
+class Tokenizer:
+    """Splits a line at every single one of ``delimiters`` (none: the line is one piece).
+
+    k delimiters give k + 1 pieces, which are not trimmed.  ``lower`` lower-cases them;
+    without ``keep_blank``, pieces of nothing but white space and control characters go.
+    """
+
+    name: str
+    delimiters: str
+    lower: bool = True
+    keep_blank: bool = False
+
+    def pieces(self, line) -> Column:
+        """All pieces of a line, blank ones included."""
+        text = F.lower(_col(line)) if self.lower else _col(line)
+        if not self.delimiters:
+            return F.array(text)
+        return F.split(text, "[" + "".join(f"\\x{{{ord(c):x}}}" for c in self.delimiters) + "]", -1)
+
+
+def is_blank(piece) -> Column:
+    """Whether a text has no character above U+0020."""
+    return ~_col(piece).rlike(r"[^\x00-\x20]")
+
+
+SPACE_PIECES = Tokenizer("space", " ", lower=False, keep_blank=True)
+PLAIN_WORDS = Tokenizer("plain", " ,.:;?!-@#()", lower=False)
+TESTED_WORDS = Tokenizer("tested", ' .,;:-?!@#$%&()"/\\')

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, new_work_dir
 from ..sources.tables import stored_by_size
-from .joins import BROADCAST_MAX_ROWS
+from .components import connected_components
+from .joins import BROADCAST_MAX_ROWS, lookup
 
 
 def edges_of(transfers: DataFrame) -> DataFrame:
@@ -181,3 +182,24 @@ def reciprocal_pairs(edges: DataFrame) -> DataFrame:
     ba = pairs.where(F.col("src") > F.col("dst")).select(
         F.col("dst").alias("a"), F.col("src").alias("b"), F.col("n").alias("n_ba"), F.col("total").alias("sum_ba"))
     return ab.join(ba, ["a", "b"])
+
+
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """``account_id, group_id, group_accounts, group_transfers, received`` for every account of
+    ``edges``: accounts linked by a chain of transfers in any direction form a group, named
+    after its smallest account.
+
+    Every transfer has one sender, so the senders' counts add up to those of the group.  One
+    group can hold most accounts; its rows are split over tasks when they meet its totals.
+    """
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("src").alias("account_id"), F.lit(1).alias("sent"), F.lit(0).alias("received")),
+        F.struct(F.col("dst").alias("account_id"), F.lit(0).alias("sent"), F.lit(1).alias("received")))).alias("e"))
+    accounts = ends.groupBy("e.account_id").agg(F.sum("e.sent").alias("sent"), F.sum("e.received").alias("received"))
+    groups = connected_components(edges, "src", "dst")
+    members = stored_by_size(accounts.join(groups, F.col("account_id") == F.col("node"))
+                             .select("account_id", F.col("component").alias("group_id"), "sent", "received"))
+    totals = members.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_accounts"), F.sum("sent").alias("group_transfers"))
+    return lookup(members, totals, ["group_id"]).select(
+        "account_id", "group_id", "group_accounts", "group_transfers", "received")

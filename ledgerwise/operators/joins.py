@@ -21,6 +21,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` with the columns that ``table`` holds for their ``keys`` (one row for each).
+
+    ``table`` is usually an aggregate by the same keys and so lies dealt by them already.
+    The join also compares a hash of the keys, which makes Spark shuffle both sides: only
+    then can adaptive execution split the rows of a busy key over several tasks.  A table
+    that turns out small enough is broadcast instead.
+    """
+    hashed = F.xxhash64(*keys).alias("_keys")
+    joined = rows.select("*", hashed).join(table.select("*", hashed), [*keys, "_keys"], how)
+    return joined.drop("_keys")
+
+
 def age_band_pairs(people: DataFrame, lo: int = 0, hi: int = 5,
                    key: str = "person_id", slices: int = 16) -> DataFrame:
     """Every (man, woman) pair with ``lo <= man.age - woman.age <= hi``.

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import code_duration
-from ..functions.text import (WHITESPACE_RUN, letter_words, longest_consonant_run, sorted_letters,
-                              strip_ws, upper_letters, words)
-from .joins import broadcast_if_small
+from ..functions.text import (WHITESPACE_RUN, Tokenizer, is_blank, letter_words, longest_consonant_run,
+                              sorted_letters, strip_ws, upper_letters, words)
+from .joins import broadcast_if_small, lookup
 
 
 def explode_words(lines: DataFrame, profile: str = "default", line_col: str = "line",
@@ -173,3 +173,53 @@ def translated_word_counts(lines: DataFrame, glossary: DataFrame, line_col: str
 def take_rows(df: DataFrame, order: list[str], n: int, offset: int = 0) -> DataFrame:
     """Rows ``offset+1 .. offset+n`` of ``df`` in ``order``."""
     return df.orderBy(*order).offset(offset).limit(n)
+
+
+def explode_pieces(lines: DataFrame, tokenizers: list[Tokenizer], keep: tuple[str, ...] = (),
+                   line_col: str = "line") -> DataFrame:
+    """``keep..., tokenizer, word``: the pieces that each tokenizer keeps of every line, from one
+    pass over the lines."""
+    each = F.explode(F.array(*[
+        F.struct(F.lit(t.name).alias("tokenizer"), F.lit(t.keep_blank).alias("blanks"), t.pieces(line_col).alias("pieces"))
+        for t in tokenizers])).alias("t")
+    return (lines.select(*keep, each).select(*keep, "t.tokenizer", "t.blanks", F.explode("t.pieces").alias("word"))
+            .where(F.col("blanks") | ~is_blank("word")).drop("blanks"))
+
+
+def compare_tokenizers(lines: DataFrame, tokenizers: list[Tokenizer], line_col: str = "line") -> DataFrame:
+    """``tokenizer, tokens, blank_tokens, distinct_words, top_word, top_n`` for each tokenizer;
+    zeros and no top word if it keeps nothing.
+
+    Words are counted first, so the last step adds up one row for each distinct word of a task.
+    """
+    counts = explode_pieces(lines, tokenizers, line_col=line_col).groupBy("tokenizer", "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    top = F.min_by(F.struct("word", "n"), F.struct((-F.col("n")).alias("most"), "word"))
+    totals = counts.groupBy("tokenizer").agg(
+        F.sum("n").alias("tokens"), F.sum(F.when(is_blank("word"), F.col("n")).otherwise(0)).alias("blank_tokens"),
+        F.count(F.lit(1)).alias("distinct_words"), top.alias("top"))
+    names = lines.sparkSession.createDataFrame([(t.name,) for t in tokenizers], "tokenizer string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(totals, "tokenizer", "left").select(
+        "tokenizer", *[F.coalesce(c, zero).alias(c) for c in ("tokens", "blank_tokens", "distinct_words")],
+        F.col("top.word").alias("top_word"), F.coalesce("top.n", zero).alias("top_n"))
+
+
+def keywords(lines: DataFrame, tokenizer: Tokenizer, k: int = 10, group: str = "doc_id",
+             line_col: str = "line") -> DataFrame:
+    """``group, rank, word, n, books, score``: the ``k`` words that set each group of lines apart.
+
+    ``score`` is n * ln(groups / books), rounded to six decimals, for a word that stands n times
+    in the group and in ``books`` groups; ties go to the smaller word.  Words with a score of
+    zero, such as those of every group, are never listed, so a group may have fewer than ``k``.
+    Each task keeps the ``k`` best words of a group before they are shuffled by group.
+    """
+    counts = explode_pieces(lines, [tokenizer], (group,), line_col).groupBy(group, "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books"))
+    groups = lines.agg(F.countDistinct(group).alias("groups"))
+    score = F.round(F.col("n") * F.ln(F.col("groups") / F.col("books")), 6)
+    scored = lookup(counts, spread, ["word"]).crossJoin(F.broadcast(groups)).withColumn("score", score)
+    best = Window.partitionBy(group).orderBy(F.col("score").desc(), "word")
+    return (scored.where("score > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(group, "rank", "word", "n", "books", "score"))

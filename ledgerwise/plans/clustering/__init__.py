@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...operators import clustering as C
+from ...operators.cases import fraud_cases
 from ...operators.ledger import first_copies
 from ...session import new_work_dir
+from ...sources.files import save_table
 from ...sources.tables import stored_by_size, read_table
 
 # A four-cluster model of amounts: high debits, everyday debits, credits, large credits.
@@ -98,3 +100,13 @@ def kmeans_optimal_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen number of clusters and its cost."""
     return kmeans_optimal_k_job(spark, data_dir).where("chosen").select("k", "cost")
+
+
+def fraud_case_report(spark: SparkSession, data_dir: str, table: str = "fraud_cases") -> DataFrame:
+    """Postings flagged by their account's mean debit, by the amount clusters or by both, with
+    the account's flags and transfers; stored as the catalog table ``table``."""
+    ledger = first_copies(read_table(spark, data_dir, "bank_tx").select(
+        "tx_id", "account_id", "amount", "batch_no", "arrived_at"))
+    postings = stored_by_size(ledger.where(F.col("amount").isNotNull())
+                              .select("tx_id", "account_id", "batch_no", "amount"))
+    return save_table(fraud_cases(postings, read_table(spark, data_dir, "transfers"), FIXED_CENTERS), table)

@@ -118,3 +118,8 @@ def fold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts that send money to each other, with counts and sums each way."""
     return G.reciprocal_pairs(G.edges_of(_transfers(spark, data_dir)))
+
+
+def large_transfer_groups(spark: SparkSession, data_dir: str, min_amount: float = 990.0) -> DataFrame:
+    """Groups of accounts that transfers above ``min_amount`` link, directly or through others."""
+    return G.linked_groups(G.edges_of(_transfers(spark, data_dir).where(F.col("amount") > min_amount)))

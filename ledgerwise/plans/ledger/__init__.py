@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ...functions.money import month_of, parse_day
 from ...operators import ledger as L
+from ...operators import statements as S
 from ...sources.tables import read_table
 
 
@@ -120,3 +121,8 @@ def approx_active_accounts(spark: SparkSession, data_dir: str, log2_bins: int =
 def account_balance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which an account's running balance turns negative."""
     return L.balance_turns_negative(L.account_daily_balance(posted_ledger(spark, data_dir)))
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of every account, with the balance after each posting."""
+    return S.account_statements(posted_ledger(spark, data_dir))

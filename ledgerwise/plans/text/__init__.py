@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ...functions.text import sentence_tokens
+from ...functions.text import PLAIN_WORDS, SPACE_PIECES, TESTED_WORDS, Tokenizer, sentence_tokens
 from ...operators import text as T
 from ...session import new_work_dir
 from ...sources.glossary import parse_glossary
@@ -165,3 +165,14 @@ def take_rows(spark: SparkSession, data_dir: str, offset: int = 0, n: int = 10)
     """Rows offset+1 .. offset+n of the books in (doc_id, line_no) order."""
     return T.take_rows(_lines(spark, data_dir).select("doc_id", "line_no", "line"),
                        ["doc_id", "line_no"], n, offset)
+
+
+def tokenizer_report(spark: SparkSession, data_dir: str,
+                     tokenizers: tuple[Tokenizer, ...] = (SPACE_PIECES, PLAIN_WORDS, TESTED_WORDS)) -> DataFrame:
+    """Tokens, vocabulary and most frequent word of the books under each of ``tokenizers``."""
+    return T.compare_tokenizers(_lines(spark, data_dir), list(tokenizers))
+
+
+def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each book apart from the others."""
+    return T.keywords(_lines(spark, data_dir), TESTED_WORDS, k)

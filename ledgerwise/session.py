@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Working folders named in this process; only these may be deleted.
+_NAMED: set[str] = set()
 
 
 def get_session(master: str | None = None, app_name: str = "ledgerwise",
@@ -70,7 +72,18 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under :func:`work_root` for one run of one job."""
-    return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    _NAMED.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_work_dir` named in this process, once nothing reads it."""
+    if path not in _NAMED:
+        raise ValueError(f"{path} is no working folder of this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _NAMED.remove(path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
