@@ -50,40 +50,44 @@ def kmeans_centers(spark: SparkSession, data_dir: str, k: int = 10, max_iter: in
                    seed: int = 42) -> DataFrame:
     """Fit k clusters in at most ``max_iter`` rounds; centres numbered by value, with sizes.
 
-    The points are persisted for the fit and the size count, and the k-row result is
-    checkpointed before they are released.
+    Every centre lies within 1 % of its cluster's span of the mean of the nearest points.
     """
-    points = stored_by_size(posted_amounts(spark, data_dir).select("amount")).persist(StorageLevel.MEMORY_AND_DISK)
+    values = stored_by_size(C.value_weights(posted_amounts(spark, data_dir))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centers = C.sorted_centers(C.fit_kmeans_restarts(points, k, max_iter, seeds=range(seed, seed + 5)))
-        return C.center_table(points, centers).checkpoint(eager=True)
+        centers = C.sorted_centers(C.fit_settled(values, k, max_iter, seed, tol=1e-4, of_span=0.01))
+        return C.center_table(values, centers).select("cluster", "center", "size").checkpoint(eager=True)
     finally:
-        points.unpersist()
+        values.unpersist()
+
+
+def learn_amount_clusters(spark: SparkSession, data_dir: str, model_dir: str, k: int = 4, max_iter: int = 1000,
+                          seed: int = 42) -> DataFrame:
+    """Fit k clusters to the posted amounts until they rest, save the model in ``model_dir`` and
+    return its ``cluster, center, size``."""
+    values = stored_by_size(C.value_weights(posted_amounts(spark, data_dir))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = C.fit_settled(values, k, max_iter, seed, tol=1e-9, of_mean=1e-7)
+        model.write().overwrite().save(model_dir)
+        return C.center_table(values, C.sorted_centers(model)).select("cluster", "center", "size").checkpoint(eager=True)
+    finally:
+        values.unpersist()
 
 
 def kmeans_amount_job(spark: SparkSession, data_dir: str, k: int = 4, max_iter: int = 1000,
                       seed: int = 42, model_dir: str | None = None) -> DataFrame:
     """Fit four clusters to convergence, save the model, and score probe amounts with the
     saved model.  Rows: 'center' (cluster, centre, size) and 'probe' (cluster, probe)."""
-    points = stored_by_size(posted_amounts(spark, data_dir).select("amount")).persist(StorageLevel.MEMORY_AND_DISK)
-    model = C.fit_kmeans(points, k, max_iter, seed, tol=1e-9)
-    if model.stages[-1].summary.numIter >= max_iter:
-        raise RuntimeError(f"the clusters still moved after {max_iter} rounds")
     path = model_dir or new_work_dir(spark, "kmeans-model")
-    model.write().overwrite().save(path)
+    table = learn_amount_clusters(spark, data_dir, path, k, max_iter, seed)
     saved = PipelineModel.load(path)
     centers = C.sorted_centers(saved)
     rank_of = F.array(*[F.lit(centers.index(float(c[0]))) for c in saved.stages[-1].clusterCenters()])
-    centres = C.center_table(points, centers).select(
-        F.lit("center").alias("kind"), "cluster", F.col("center").alias("value"), "size")
+    centres = table.select(F.lit("center").alias("kind"), "cluster", F.col("center").alias("value"), "size")
     probes = spark.createDataFrame([(p,) for p in PROBES], "amount double")
     scored = saved.transform(probes).select(
         F.lit("probe").alias("kind"), F.get(rank_of, F.col("raw_cluster")).cast("int").alias("cluster"),
         F.col("amount").alias("value"), F.lit(None).cast("bigint").alias("size"))
-    try:
-        return centres.unionByName(scored).checkpoint(eager=True)
-    finally:
-        points.unpersist()
+    return centres.unionByName(scored)
 
 
 def kmeans_cost_sweep(spark: SparkSession, data_dir: str, ks=range(1, 21), max_iter: int = 20,

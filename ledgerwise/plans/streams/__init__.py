@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField
 
+from ...functions.money import exact
 from ...operators import text as T
+from ...operators.clustering import assign, sorted_centers
 from ...session import new_work_dir
 from ...sources.csv_lines import parse_tx_lines, rejected_tx_lines, tx_fields, is_valid_tx_line
 from ...sources.glossary import parse_glossary
@@ -22,13 +25,13 @@ from ...sources.tables import read_table
 from ...streaming.alerts import PriorAlerts, RunningAlerts, WindowAllAlerts, WindowNewAlerts
 from ...streaming.replay import BatchReplay, is_written
 from ...streaming.state import BatchTable, batches_in
+from ..clustering import learn_amount_clusters
 
 LINE_ROW = ["line_id", "batch_no", "date", "desc", "amount"]
 LINE_FIELDS = [StructField("line_id", LongType()), StructField("batch_no", LongType()),
                StructField("date", StringType()), StructField("desc", StringType()),
                StructField("amount", DoubleType())]
 ACCOUNT = [StructField("account_id", LongType())]
-WATERMARK = "31 days"
 
 
 def _work(spark, work_dir, name):
@@ -47,10 +50,18 @@ def _bank(spark, data_dir, work) -> BatchReplay:
     return BatchReplay(read_table(spark, data_dir, "bank_tx"), "batch_no", os.path.join(work, "replay"))
 
 
-def _first_debits(stream: DataFrame) -> DataFrame:
+def _first_debits(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
     """Debits of the first copy of each tx_id (streaming deduplication keeps the first
-    copy seen; batches arrive in ascending order and copies within a batch are equal)."""
-    return stream.dropDuplicates(["tx_id"]).where(F.col("amount").isNotNull() & (F.col("amount") < 0))
+    copy seen; batches arrive in ascending order and copies within a batch are equal).
+
+    Every tx_id is remembered for good unless the feed is known to repeat none later than
+    ``copies_within`` after its first arrival; then older ones are forgotten.
+    """
+    if copies_within is None:
+        first = stream.dropDuplicates(["tx_id"])
+    else:
+        first = stream.withWatermark("arrived_at", copies_within).dropDuplicatesWithinWatermark(["tx_id"])
+    return first.where(F.col("amount").isNotNull() & (F.col("amount") < 0))
 
 
 def stream_replay_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -220,6 +231,18 @@ def account_window_alerts_stream(spark: SparkSession, data_dir: str, work_dir: s
     return _bank_alert_job(spark, data_dir, work, handler).result().select(*cols, "pct")
 
 
+def account_window_review_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per account and batch: every debit of the last three batches above 1.33 times the
+    account's mean debit in them."""
+    work = _work(spark, work_dir, "account-window-review")
+    last_batch = read_table(spark, data_dir, "bank_tx").agg(F.max("batch_no")).first()[0]
+    fields = [*ACCOUNT, StructField("tx_id", LongType()), StructField("batch_no", LongType()),
+              StructField("amount", DoubleType())]
+    handler = WindowAllAlerts(spark, os.path.join(work, "state"), fields, window=3, keys=("account_id",))
+    _bank_alert_job(spark, data_dir, work, handler).finish(last_batch)
+    return handler.result().select("window_end", "account_id", "tx_id", "batch_no", "amount", "pct")
+
+
 def account_prior_alerts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per account: each debit above 1.33 times the mean of the account's earlier debits."""
     work = _work(spark, work_dir, "account-prior-alerts")
@@ -228,32 +251,73 @@ def account_prior_alerts_stream(spark: SparkSession, data_dir: str, work_dir: st
     return _bank_alert_job(spark, data_dir, work, handler).result().select(*cols, "prior_n", "prior_mean")
 
 
-def stream_window_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                        length: str = "10 seconds", slide: str = "2 seconds") -> DataFrame:
-    """Debit count, sum and mean per sliding event-time window, late rows included.
+def _window_stats(spark, data_dir, work, keys, length, slide, copies_within) -> DataFrame:
+    """``keys, window_start, window_end, n, total, mean`` of debits in sliding event-time windows.
 
-    Windows are kept in the state store until the watermark (31 days behind the latest
-    event time) passes them; each trigger's updated windows are appended under the
-    trigger number, and the final value of a window is its latest update.
+    Each batch adds its own count and sum for every window it touches, and a window's result
+    is their sum.  So a debit counts however late it arrives, a row dated far ahead makes no
+    other row too late, and no open windows are held in memory.  A batch that runs again
+    replaces what it added.
     """
-    work = _work(spark, work_dir, "window-stats")
     replay = _bank(spark, data_dir, work)
-    updates = BatchTable(spark, os.path.join(work, "updates"), "trigger")
+    added = BatchTable(spark, os.path.join(work, "windows"), "trigger")
 
-    def start():
-        debits = _first_debits(replay.stream().withWatermark("ts", WATERMARK))
-        windows = (debits.groupBy(F.window("ts", length, slide).alias("w"))
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
-        return (windows.writeStream.outputMode("update")
-                .foreachBatch(lambda df, epoch_id: updates.write(
-                    df.withColumn("trigger", F.lit(epoch_id).cast("bigint"))))
-                .option("checkpointLocation", _checkpoint(work)).start())
+    def add(debits, epoch_id):
+        added.write(debits.groupBy(*keys, F.window("ts", length, slide).alias("w"))
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum(exact("amount")).alias("total")), epoch_id)
 
-    replay.run(start)
-    latest = (updates.read().groupBy(F.col("w.start").alias("window_start"))
-              .agg(F.max_by(F.struct("w", "n", "total"), "trigger").alias("v")))
-    return latest.select("window_start", F.col("v.w.end").alias("window_end"), F.col("v.n").alias("n"),
-                         F.col("v.total").alias("total"), (F.col("v.total") / F.col("v.n")).alias("mean"))
+    replay.run(lambda: _first_debits(replay.stream(), copies_within).writeStream.foreachBatch(add)
+               .option("checkpointLocation", _checkpoint(work)).start())
+    windows = added.read().groupBy(*keys, "w").agg(F.sum("n").alias("n"), F.sum("total").cast("double").alias("total"))
+    return windows.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "total",
+                          (F.col("total") / F.col("n")).alias("mean"))
+
+
+def stream_window_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None, length: str = "10 seconds",
+                        slide: str = "2 seconds", copies_within: str | None = None) -> DataFrame:
+    """Debit count, sum and mean per sliding event-time window, late rows included."""
+    return _window_stats(spark, data_dir, _work(spark, work_dir, "window-stats"), [], length, slide, copies_within)
+
+
+def account_window_stats_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                                length: str = "10 seconds", slide: str = "2 seconds",
+                                copies_within: str | None = None) -> DataFrame:
+    """Debit count, sum and mean of every account per sliding event-time window."""
+    work = _work(spark, work_dir, "account-window-stats")
+    return _window_stats(spark, data_dir, work, ["account_id"], length, slide, copies_within)
+
+
+def incoming_cluster_alerts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                                   stop_after=None) -> DataFrame:
+    """Incoming transaction lines whose amount falls in the lowest or highest of four clusters
+    learned from the posted ledger.
+
+    The model is fitted and saved once for a ``work_dir``; a restarted job scores with the
+    saved one and goes on after the last batch.  Rows of kind 'center' describe the clusters
+    (``amount`` is the centre), rows of kind 'alert' the flagged lines.
+    """
+    work = _work(spark, work_dir, "incoming-clusters")
+    model_dir, table_dir = os.path.join(work, "model"), os.path.join(work, "centers")
+    if not is_written(table_dir):
+        learn_amount_clusters(spark, data_dir, model_dir).write.mode("overwrite").parquet(table_dir)
+    centers = sorted_centers(PipelineModel.load(model_dir))
+    replay = _feed(spark, data_dir, work)
+    sink = BatchTable(spark, os.path.join(work, "alerts"), "trigger")
+
+    def score(lines, epoch_id):
+        scored = assign(parse_tx_lines(lines), centers)
+        sink.write(scored.where(F.col("cluster").isin(0, len(centers) - 1)).select("cluster", "line_id", "amount"), epoch_id)
+
+    replay.run(lambda: replay.stream().writeStream.foreachBatch(score)
+               .option("checkpointLocation", _checkpoint(work)).start(), stop_after=stop_after)
+    clusters = spark.read.parquet(table_dir).select(
+        F.lit("center").alias("kind"), "cluster", F.lit(None).cast("bigint").alias("line_id"),
+        F.col("center").alias("amount"), "size")
+    alerts = sink.read()
+    if alerts is None:
+        return clusters
+    return clusters.unionByName(alerts.select(
+        F.lit("alert").alias("kind"), "cluster", "line_id", "amount", F.lit(None).cast("bigint").alias("size")))
 
 
 def translation_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,

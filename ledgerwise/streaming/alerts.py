@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from ..functions.money import exceeds_mean, pct_of_mean
+from ..functions.money import exact, exceeds_exact_mean, exceeds_mean, pct_of_exact_mean, pct_of_mean
 from .state import BatchTable, Progress
 
 FACTOR = 1.33
@@ -91,14 +91,15 @@ class _Handler:
     def process(self, debits: DataFrame, batch) -> list[DataFrame]:
         raise NotImplementedError
 
-    def with_mean_of_key(self, debits: DataFrame, stats: DataFrame) -> DataFrame:
-        """``debits`` with the ``mean`` of their key, from ``stats`` with one row per key."""
-        means = stats.select(*self.keys, "batch_no", "mean")
+    def with_mean_of_key(self, debits: DataFrame, stats: DataFrame, period: str = "batch_no",
+                         values: tuple[str, ...] = ("mean",)) -> DataFrame:
+        """``debits`` with the ``values`` of their key and ``period``, from ``stats`` with one row for each."""
+        means = stats.select(*self.keys, period, *values)
         if not self.keys:
-            return debits.join(F.broadcast(means), "batch_no")
+            return debits.join(F.broadcast(means), period)
         sliced = debits.withColumn("_slice", F.pmod(F.xxhash64(*self.row_cols), F.lit(SLICES)))
         slices = sliced.select(*self.keys, "_slice").distinct()
-        return sliced.join(means.join(slices, self.keys), [*self.keys, "_slice", "batch_no"])
+        return sliced.join(means.join(slices, self.keys), [*self.keys, "_slice", period])
 
     def rows(self, kind: str) -> DataFrame | None:
         df = self.out.read()
@@ -172,13 +173,15 @@ class WindowNewAlerts(_Handler):
 
 class WindowAllAlerts(_Handler):
     """At every window end e, test every debit of batches ``e-window+1 .. e`` against
-    that window's mean.  Window ends skipped by missing batch numbers are evaluated when
-    the next batch arrives.  State: the debits of the last ``window`` batches."""
+    that window's mean, of its key or of all debits.  Window ends skipped by missing batch
+    numbers are evaluated when the next batch arrives, or by :meth:`finish`.  State: the
+    debits of the last ``window`` batches.  Means are compared as exact decimals."""
 
-    def __init__(self, spark, root, row_fields: list[StructField], window=3, factor=FACTOR):
-        super().__init__(spark, root, [], [], factor)
+    def __init__(self, spark, root, row_fields: list[StructField], window=3, factor=FACTOR, keys: tuple[str, ...] = ()):
+        super().__init__(spark, root, list(keys), [], factor)
         self.window = window
         self.row_schema = StructType(row_fields)
+        self.row_cols = self.row_schema.fieldNames()
 
     def state_schema(self) -> StructType:
         return self.row_schema
@@ -186,19 +189,25 @@ class WindowAllAlerts(_Handler):
     def process(self, debits: DataFrame, batch) -> list[DataFrame]:
         prev_batch = self.progress.previous(batch)
         first_end = batch if prev_batch is None else prev_batch + 1
-        rows = self.previous_state(batch).unionByName(debits.select(*self.row_schema.fieldNames()))
+        rows = self.previous_state(batch).unionByName(debits.select(*self.row_cols))
         lo = F.greatest(F.col("batch_no"), F.lit(first_end)).cast("bigint")
         hi = F.least(F.col("batch_no") + self.window - 1, F.lit(batch)).cast("bigint")
         in_windows = rows.where(lo <= hi).withColumn("window_end", F.explode(F.sequence(lo, hi)))
-        stats = _with_mean(in_windows.groupBy("window_end").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
-        flagged = (in_windows.join(F.broadcast(stats.drop("n", "total")), "window_end")
-                   .where(exceeds_mean("amount", "mean", self.factor))
-                   .select("window_end", *self.row_schema.fieldNames(),
-                           pct_of_mean("amount", "mean").alias("pct")))
+        stats = in_windows.groupBy(*self.keys, "window_end").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(exact("amount")).alias("exact_total"))
+        percent = round(self.factor * 100)
+        flagged = (self.with_mean_of_key(in_windows, stats, "window_end", ("n", "exact_total"))
+                   .where(exceeds_exact_mean("amount", "exact_total", "n", percent))
+                   .select("window_end", *self.row_cols, pct_of_exact_mean("amount", "exact_total", "n").alias("pct")))
         kept = rows.where(F.col("batch_no") >= F.lit(batch - self.window + 1))
+        stats = _with_mean(stats.select(*self.keys, "window_end", "n", F.col("exact_total").cast("double").alias("total")))
         return [_tag(flagged, "alert"), _tag(stats, "stats"), _tag(kept, "state")]
 
+    def finish(self, last_batch) -> None:
+        """Evaluate the windows up to ``last_batch`` if the feed ended without debits."""
+        if last_batch is not None and last_batch not in self.progress.done:
+            self(self.spark.createDataFrame([], self.row_schema), [last_batch])
+
 
 class PriorAlerts(_Handler):
     """Each debit against the mean of the same key's earlier debits, ordered by

@@ -41,18 +41,21 @@ def odd_dir(data_root):
 
 @pytest.fixture(scope="session")
 def stream_dir(data_root, tmp_path_factory):
-    """A small copy of the stream inputs: the first eight arrival batches of the odd-row
-    tables (nulls, repeated rows and keys included), a few books and the full glossary."""
+    """The whole odd-row tables (nulls, repeated rows and keys included) and the smallest books
+    for the stream jobs, with thirteen weekly batches sent as one so that a replay is short.
+    Repeated transactions of one batch stay copies of each other: they repeat the first."""
     import duckdb
 
     out = tmp_path_factory.mktemp("stream-data")
     odd = os.path.join(data_root, "odd")
     tiny = os.path.join(data_root, "sf0.001")
     con = duckdb.connect()
+    first = ", ".join(f'first_value("{c}") OVER copies AS "{c}"' for c in ("account_id", "ts", "date", "desc", "amount"))
     queries = {
-        "bank_tx": f"SELECT * FROM '{odd}/bank_tx.parquet' WHERE batch_no < 8",
-        "tx_feed_lines": f"SELECT * FROM '{odd}/tx_feed_lines.parquet' WHERE batch_no < 8",
-        "corpus_lines": f"SELECT * FROM '{tiny}/corpus_lines.parquet' WHERE doc_id <= 3",
+        "bank_tx": f"SELECT * REPLACE (batch_no // 13 AS batch_no, {first}) FROM '{odd}/bank_tx.parquet' "
+                   "WINDOW copies AS (PARTITION BY tx_id, batch_no // 13 ORDER BY batch_no, arrived_at)",
+        "tx_feed_lines": f"SELECT * REPLACE (batch_no // 13 AS batch_no) FROM '{odd}/tx_feed_lines.parquet'",
+        "corpus_lines": f"SELECT * FROM '{tiny}/corpus_lines.parquet'",
         "glossary_lines": f"SELECT * FROM '{tiny}/glossary_lines.parquet'",
     }
     for name, sql in queries.items():

@@ -11,7 +11,7 @@ STREAM_JOBS = [
     "stream_debits", "stream_sink_files", "stream_running_stats", "running_alerts_stream",
     "window_alerts_stream", "window_new_alerts_stream", "account_running_alerts_stream",
     "account_window_alerts_stream", "account_prior_alerts_stream", "stream_window_stats",
-    "translation_stream", "stream_replay_batches",
+    "translation_stream", "stream_replay_batches", "account_window_review_stream", "account_window_stats_stream",
 ]
 
 
@@ -83,3 +83,47 @@ def test_alert_variants_on_a_small_fixture(spark, tmp_path):
     assert sorted(r.line_id for r in a.result().collect()) == [2, 3]
     assert sorted((r.window_end, r.line_id) for r in c.result().collect()) == [(0, 2), (1, 3), (2, 3), (3, 5)]
     assert sorted(r.line_id for r in d.result().collect()) == [2, 3, 5]
+
+
+def test_windows_after_the_last_debit_are_reviewed(spark, tmp_path):
+    """Made-up debits; the feed goes on for two batches without any.  Account 7 spends 10 and 40,
+    a mean of 25, so 40 is flagged while it is in the window; account 8 has exactly 1.33 times
+    its mean once, which is not above it."""
+    from pyspark.sql.types import DoubleType, LongType, StructField
+    from ledgerwise.streaming.alerts import WindowAllAlerts
+
+    fields = [StructField(c, LongType()) for c in ("account_id", "tx_id", "batch_no")] + [StructField("amount", DoubleType())]
+    rows = spark.createDataFrame([(7, 1, 0, -10.0), (7, 2, 0, -40.0), (8, 3, 0, -0.67), (8, 4, 0, -1.33)],
+                                 "account_id long, tx_id long, batch_no long, amount double")
+    alerts = WindowAllAlerts(spark, str(tmp_path), fields, window=3, keys=("account_id",))
+    alerts(rows, [0])
+    alerts.finish(4)
+    assert sorted((r.window_end, r.tx_id, r.pct) for r in alerts.result().collect()) == [(0, 2, 160), (1, 2, 160), (2, 2, 160)]
+
+
+def test_a_row_dated_far_ahead_loses_no_window(spark, tmp_path):
+    """Made-up debits: one is dated decades after it arrived, the others follow in later batches."""
+    rows = [(1, 7, 0, "2024-01-01 00:00:01", -1.0), (2, 7, 0, "2090-01-01 00:00:01", -2.0),
+            (3, 7, 1, "2024-01-01 00:00:01", -3.0), (3, 7, 2, "2024-01-01 00:00:01", -3.0)]
+    df = spark.createDataFrame(rows, "tx_id long, account_id long, batch_no long, ts string, amount double")
+    df.selectExpr("tx_id", "account_id", "cast(ts as timestamp) ts", "'2024-01-01' date", "'x' desc", "amount", "batch_no",
+                  "timestamp '2024-01-02' + make_dt_interval(7 * cast(batch_no as int)) arrived_at").write.parquet(
+        str(tmp_path / "bank_tx.parquet"))
+    for copies_within in (None, "31 days"):
+        windows = jobs.stream_window_stats(spark, str(tmp_path), copies_within=copies_within).collect()
+        assert sorted((r.n, r.total) for r in windows) == [(1, -2.0)] * 5 + [(2, -4.0)] * 5
+
+
+def test_cluster_alerts_go_on_after_a_stop(spark, stream_dir, tmp_path):
+    import duckdb
+
+    work = str(tmp_path / "clusters")
+    jobs.incoming_cluster_alerts_stream(spark, stream_dir, work, stop_after=3)
+    rows = jobs.incoming_cluster_alerts_stream(spark, stream_dir, work).collect()
+    centers = [r.amount for r in sorted(rows, key=lambda r: r.cluster) if r.kind == "center"]
+    assert len(centers) == 4 and centers == sorted(centers)
+    lines = duckdb.sql(f"""SELECT line_id, CAST(regexp_extract(line, '([^,]*)$', 1) AS double) FROM '{stream_dir}/tx_feed_lines.parquet'
+                           WHERE regexp_full_match(line, '[^,]*,[^,]*,\\s*[+-]?[0-9]+(\\.[0-9]+)?\\s*')""").fetchall()
+    nearest = {i: min(range(4), key=lambda c: abs(x - centers[c])) for i, x in lines}
+    expected = sorted((c, i) for i, c in nearest.items() if c in (0, 3))
+    assert sorted((r.cluster, r.line_id) for r in rows if r.kind == "alert") == expected
