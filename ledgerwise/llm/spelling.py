@@ -24,7 +24,7 @@ OTHER_LETTERS = 6
 LETTERS = 26 + OTHER_LETTERS
 #: Words of one length that one task searches; longer lists are cut by the upper levels of a tree.
 CELL_WORDS = 40_000
-#: Words, the same at every size, whose letter counts decide where long lists are cut.
+#: About so many words, drawn from all at every size, decide by their letter counts where long lists are cut.
 SAMPLE_WORDS = 100_000
 #: Words in a leaf of a tree.
 LEAF_WORDS = 64
@@ -179,8 +179,9 @@ def near_words(counts: DataFrame) -> DataFrame:
         F.col("words") > CELL_WORDS).collect()
     trees = {}
     if many:
-        long_lists = counts.where(F.char_length("word").isin([r.length for r in many])).select("word")
-        sample = np.array([r.word for r in long_lists.orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).collect()], dtype=object)
+        one_in = -(-sum(r.words for r in many) // SAMPLE_WORDS)
+        drawn = counts.where(F.char_length("word").isin([r.length for r in many]) & (F.pmod(F.xxhash64("word"), F.lit(one_in)) == 0))
+        sample = np.array([r.word for r in drawn.select("word").collect()], dtype=object)
         sizes = np.array([len(word) for word in sample])
         for r in many:
             known = letter_counts(_code_points(sample[sizes == r.length], r.length))
