@@ -144,3 +144,5 @@ def is_blank(piece) -> Column:
 SPACE_PIECES = Tokenizer("space", " ", lower=False, keep_blank=True)
 PLAIN_WORDS = Tokenizer("plain", " ,.:;?!-@#()", lower=False)
 TESTED_WORDS = Tokenizer("tested", ' .,;:-?!@#$%&()"/\\')
+# As above, and split at every control character too.
+SPACED_WORDS = Tokenizer("spaced", "".join(map(chr, range(33))) + TESTED_WORDS.delimiters)

@@ -9,9 +9,9 @@ Scale notes
 * Degrees are ``groupBy`` counts; hub accounts (a few receive or send a large share of
   all transfers) are combined map-side before the shuffle.
 * PageRank first collapses parallel edges into one weighted edge per (src, dst) and
-  keeps that edge table persisted.  The rank vector (one row per vertex) is broadcast
-  when its counted size allows, so the edge table is never shuffled inside the loop;
-  otherwise both sides shuffle and adaptive execution splits a hub's skewed partition.
+  keeps that edge table persisted, in blocks by sender with busy senders split.  The rank
+  vector (one row per vertex) is broadcast when its counted size allows and otherwise
+  dealt to the blocks, so the edge table is never shuffled inside the loop.
   Each round's ranks are checkpointed into the shared checkpoint folder, which cuts
   lineage and lets a lost executor recompute one round instead of the whole history.
 """
@@ -87,9 +87,36 @@ def top_k(scores: DataFrame, value_col: str, k: int = 5, key: str = "account_id"
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), key, value_col)
 
 
+def sender_blocks(edges: DataFrame, block_edges: int) -> tuple[DataFrame, DataFrame]:
+    """Weighted edges in blocks, and ``src, blocks``: how many blocks each sender has.
+
+    Parallel edges become one of their summed weight; an account's weights add up to 1.  The
+    edges of an account that sends more than ``block_edges`` are dealt over several blocks.
+    """
+    senders = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_n")).withColumn(
+        "blocks", F.ceil(F.col("out_n") / block_edges).cast("int"))
+    links = lookup(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")), senders, ["src"])
+    weighted = links.select("src", F.pmod(F.xxhash64("dst"), F.col("blocks")).cast("int").alias("block"), "dst",
+                            (F.col("mult") / F.col("out_n")).alias("w"))
+    return weighted, senders.select("src", "blocks")
+
+
+def passed_on(ranks: DataFrame, weighted: DataFrame, small: bool) -> DataFrame:
+    """``account_id, s``: the rank that each account receives in one round.
+
+    The ranks go to the edges: to every task if they are few, otherwise to the block that holds
+    a sender's edges, and to each of its blocks if it has several.  The edges stay where they are.
+    """
+    sent = ranks.where("blocks > 0").select(
+        F.col("account_id").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    sent = F.broadcast(sent) if small else sent.hint("shuffle_hash")
+    return (weighted.join(sent, ["src", "block"]).groupBy(F.col("dst").alias("account_id"))
+            .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 1e-4,
              max_iter: int = 500, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-             check_every: int = 3) -> DataFrame:
+             check_every: int = 3, block_edges: int = 1_000_000) -> DataFrame:
     """``account_id, rank``: fixed point of r(v) = reset + (1-reset) * sum r(u)/out(u).
 
     Sums run over edges u -> v with parallel edges counted; vertices without out-edges
@@ -103,31 +130,26 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
-    damp = 1.0 - reset
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_n"))
-    weighted = stored_by_size(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-                            .join(out_deg, "src")
-                            .select("src", "dst", (F.col("mult") / F.col("out_n")).alias("w"))
-                            ).persist(StorageLevel.MEMORY_AND_DISK)
-    n_vertices = vertices.count()
-    small = n_vertices <= broadcast_max_rows
-    ranks = stored_by_size(vertices.select("account_id", F.lit(1.0).alias("rank")))
+    weighted, senders = sender_blocks(edges, block_edges)
+    weighted = stored_by_size(weighted)
+    small = vertices.count() <= broadcast_max_rows
+    if not small:
+        weighted = weighted.repartition(weighted.count() // block_edges + 1, "src", "block")
+    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    ranks = stored_by_size(vertices.join(senders.withColumnRenamed("src", "account_id"), "account_id", "left")
+                           .select("account_id", F.lit(1.0).alias("rank"), F.coalesce("blocks", F.lit(0)).alias("blocks")))
     try:
         for round_no in range(1, max_iter + 1):
-            side = F.broadcast(ranks) if small else ranks
-            contrib = (weighted.join(side, weighted.src == side.account_id)
-                       .groupBy(F.col("dst").alias("account_id"))
-                       .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
-            new_rank = F.lit(reset) + F.lit(damp) * F.coalesce(F.col("s"), F.lit(0.0))
-            stepped = (ranks.join(contrib, "account_id", "left")
-                       .select("account_id", new_rank.alias("rank"),
+            new_rank = F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))
+            stepped = (ranks.join(passed_on(ranks, weighted, small), "account_id", "left")
+                       .select("account_id", new_rank.alias("rank"), "blocks",
                                F.abs(new_rank - F.col("rank")).alias("delta")))
             stepped = stepped.checkpoint(eager=True)
-            ranks = stepped.select("account_id", "rank")
+            ranks = stepped.drop("delta")
             if round_no % check_every == 0 or round_no == max_iter:
                 moved = stepped.agg(F.max("delta")).first()[0]
                 if moved is None or moved < tol:
-                    return ranks
+                    return ranks.drop("blocks")
         raise RuntimeError(f"ranks still moved by {moved} after {max_iter} rounds")
     finally:
         weighted.unpersist()

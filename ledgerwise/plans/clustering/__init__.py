@@ -7,8 +7,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ...functions.money import exact
 from ...operators import clustering as C
 from ...operators.cases import fraud_cases
+from ...operators.graph import edges_of
 from ...operators.ledger import first_copies
 from ...session import new_work_dir
 from ...sources.files import save_table
@@ -114,3 +116,17 @@ def fraud_case_report(spark: SparkSession, data_dir: str, table: str = "fraud_ca
     postings = stored_by_size(ledger.where(F.col("amount").isNotNull())
                               .select("tx_id", "account_id", "batch_no", "amount"))
     return save_table(fraud_cases(postings, read_table(spark, data_dir, "transfers"), FIXED_CENTERS), table)
+
+
+def member_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Members sorted into ``k`` groups by the money they receive and send and by how much they use
+    transfers.  The logarithm keeps a few very busy accounts from being a group of their own."""
+    ends = edges_of(read_table(spark, data_dir, "transfers")).select(F.explode(F.array(
+        F.struct(F.col("dst").alias("account_id"), exact("amount").alias("received"), exact(F.lit(0)).alias("sent")),
+        F.struct(F.col("src").alias("account_id"), exact(F.lit(0)).alias("received"), exact("amount").alias("sent")))).alias("e"))
+    members = ends.groupBy("e.account_id").agg(
+        F.sum("e.received").cast("double").alias("received"), F.sum("e.sent").cast("double").alias("sent"),
+        F.count(F.lit(1)).alias("transfers"))
+    measures = ["received", "sent", "transfers"]
+    scaled = C.standardised(members.select("*", *[F.log1p(c).alias(f"log_{c}") for c in measures]), [f"log_{c}" for c in measures])
+    return C.segments(scaled, [f"log_{c}_z" for c in measures], k, "received").select("account_id", *measures, "segment")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ...operators import graph as G
 from ...operators import sets as S
+from ...operators.rings import three_account_rings
 from ...operators.udfs import fold_aggregate as fold
 from ...session import new_work_dir
 from ...sources.tables import read_table
@@ -123,3 +124,8 @@ def transfer_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def large_transfer_groups(spark: SparkSession, data_dir: str, min_amount: float = 990.0) -> DataFrame:
     """Groups of accounts that transfers above ``min_amount`` link, directly or through others."""
     return G.linked_groups(G.edges_of(_transfers(spark, data_dir).where(F.col("amount") > min_amount)))
+
+
+def transfer_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of three accounts in which each pays the next."""
+    return three_account_rings(G.edges_of(_transfers(spark, data_dir)))

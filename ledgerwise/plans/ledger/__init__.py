@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...functions.money import month_of, parse_day
+from ...operators import balances as B
 from ...operators import ledger as L
 from ...operators import statements as S
+from ...operators.merchants import merchant_months
 from ...sources.tables import read_table
 
 
@@ -126,3 +128,18 @@ def account_balance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly statement of every account, with the balance after each posting."""
     return S.account_statements(posted_ledger(spark, data_dir))
+
+
+def account_average_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, lowest and last daily balance of every account per month."""
+    return B.average_balances(posted_ledger(spark, data_dir))
+
+
+def month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end balances that postings changed after they were first reported."""
+    return B.restated_month_ends(posted_ledger(spark, data_dir))
+
+
+def merchant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card purchases, refunds and customers of every merchant per month."""
+    return merchant_months(posted_ledger(spark, data_dir))

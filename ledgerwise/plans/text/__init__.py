@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ...functions.text import PLAIN_WORDS, SPACE_PIECES, TESTED_WORDS, Tokenizer, sentence_tokens
+from ...functions.text import PLAIN_WORDS, SPACE_PIECES, SPACED_WORDS, TESTED_WORDS, Tokenizer, sentence_tokens
 from ...operators import text as T
+from ...operators.glossary_gaps import glossary_gaps as find_gaps
 from ...session import new_work_dir
 from ...sources.glossary import parse_glossary
 from ...sources.tables import read_table, spread
@@ -176,3 +177,8 @@ def tokenizer_report(spark: SparkSession, data_dir: str,
 def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` words that set each book apart from the others."""
     return T.keywords(_lines(spark, data_dir), TESTED_WORDS, k)
+
+
+def glossary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the books that the glossary lacks, with the glossary entries spelt almost alike."""
+    return find_gaps(_lines(spark, data_dir), parse_glossary(read_table(spark, data_dir, "glossary_lines")), SPACED_WORDS)

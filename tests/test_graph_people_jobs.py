@@ -77,6 +77,30 @@ def test_pagerank_matches_dense_fixed_point(spark, tiny_dir):
         assert abs(got[v] - r) <= 1e-3 * r, (v, got[v], r)
 
 
+def test_pagerank_of_more_accounts_than_are_broadcast(spark):
+    """One account sends to all others; its edges lie in many blocks."""
+    from ledgerwise.operators.graph import pagerank, passed_on, sender_blocks, vertices_of
+
+    edges = [(0, i) for i in range(1, 90)] + [(i, i * 7 % 90) for i in range(1, 60)] + [(3, 4), (3, 4), (5, 5)]
+    frame = spark.createDataFrame([(a, b, float(i)) for i, (a, b) in enumerate(edges)], "src long, dst long, amount double")
+    found = pagerank(vertices_of(frame), frame, broadcast_max_rows=0, block_edges=10, check_every=10)
+    assert {r.account_id: r.rank for r in found.collect()} == pytest.approx(_dense_pagerank(edges, set(range(90))), rel=1e-3)
+
+    weighted, senders = sender_blocks(frame, 10)
+    weighted = weighted.repartition(5, "src", "block").persist()
+    assert weighted.count() and senders.where("src = 0").first().blocks == 9
+    ranks = senders.selectExpr("src account_id", "1.0D rank", "blocks").checkpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = passed_on(ranks, weighted, small=False)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        weighted.unpersist()
+    below_join = plan[plan.index("ShuffledHashJoin"):]
+    assert below_join.index("InMemoryTableScan") < below_join.index("Exchange")
+
+
 def test_filtered_rankings_keep_isolated_vertices(spark, tiny_dir):
     df = graph_jobs.filtered_graph_rankings(spark, tiny_dir)
     _, edges = run_sql(tiny_dir, "SELECT DISTINCT src, dst, amount FROM transfers")
