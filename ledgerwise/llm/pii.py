@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerwise.llm.columns import column
 from ledgerwise.llm.components import stored
 from ledgerwise.llm.tokens import text_rows
 from ledgerwise.llm.words import blocks, hash_block
@@ -200,12 +201,13 @@ def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def sanitise(docs: DataFrame, threshold: float = 0.5, support: int = 3) -> DataFrame:
     """``docs`` with personal data generalised to its kind and disclosing terms removed from ``text``.
 
-    All rows and columns stay; overlapping spans become the mask of the first."""
-    others = [c for c in docs.columns if c != "text"]
-    rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("others"), "text")
+    All rows and columns stay, whatever the columns are called; overlapping spans become the mask of
+    the first.  A null text becomes an empty one, and repeated rows are masked alike."""
+    places = {c: f"c{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    rows = docs.select(F.struct(F.lit(0).alias("n"), *(column(c).alias(place) for c, place in places.items())).alias("others"), "text")
     found = find_personal_data(rows, ("others", "text"), threshold, support)
     out = found.mapInArrow(_masked, StructType().add(found.schema["others"]).add("text", "string"))
-    return out.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
+    return out.select(*(F.col("text") if c == "text" else F.col("others")[places[c]].alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from ledgerwise.llm.pii import KINDS, document_personal_data, find_personal_data, find_spans, sanitise
@@ -88,3 +89,27 @@ def test_pipeline_stages(spark, tiny_dir):
         ids = now
     packed = corpus_pipeline.pack_sequences(spark, kept, tiny_dir)
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == set(ids)
+
+
+def _odd_documents(spark):
+    """Made-up documents with nulls and repeated rows, and columns named like those of the stages."""
+    rows = [(1, "write to jo@ex.com about the quiet house by the river"), (2, None), (3, ""), (3, ""), (None, "a text without a number"),
+            (4, "the same words stand here twice in all"), (4, "the same words stand here twice in all")]
+    names = ["kept", "_", "a.b", "document", "others", "n", "c0", "spans", "score", "size", "lang", "source"]
+    return spark.createDataFrame([(*row, *map(str, range(len(names)))) for row in rows],
+                                 "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+
+
+@pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_stages_on_odd_documents(spark, tiny_dir, name, stage):
+    docs = _odd_documents(spark)
+    found = stage(spark, docs, tiny_dir)
+    ids = sorted(str(r["doc_id"]) for r in (found.where("start = 0") if name == "packing" else found).collect())
+    if name == "near_copies":
+        assert ids == ["1", "2", "3", "4", "None"]
+    else:
+        assert set(ids) == {"1", "2", "3", "4", "None"} and len(ids) == 7
+    if name != "packing":
+        assert found.columns == docs.columns
+        assert all(r["kept"] == "0" and r["a.b"] == "2" for r in found.collect())
+    assert stage(spark, docs.limit(0), tiny_dir).collect() == []
