@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwise.llm.columns import column, unused_name
 from ledgerwise.llm.components import stored
 from ledgerwise.llm.jaccard_join import jaccard_components
 from ledgerwise.llm.packing import pack
@@ -18,9 +19,11 @@ from ledgerwise.llm.toxicity import may_learn, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are not toxic."""
+    """Documents that are not toxic, with all their columns.
+
+    A document without text is scored as an empty one; repeated rows stay or go together."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rows = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text")
+    rows = docs.select(F.struct(*map(column, docs.columns)).alias("document"), "doc_id", "text")
     return score_toxicity(rows, labels, may_learn(), ("document",)).where("predicted = 0").select("document.*")
 
 
@@ -30,17 +33,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Documents without words stay, as do rows without ``doc_id`` that resemble no numbered one;
     repeated rows become one."""
     groups = jaccard_components(docs, words=5, percent=80)
-    kept = groups.where(F.equal_null("doc_id", "component_id")).select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "kept"), F.equal_null("doc_id", "kept"), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept_id = unused_name(docs)
+    kept = groups.where(F.equal_null("doc_id", "component_id")).select(F.col("doc_id").alias(kept_id)).distinct()
+    return docs.join(kept, F.equal_null("doc_id", kept_id), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without personal data."""
+    """All documents, without personal data; repeated rows are masked alike, a null text becomes empty."""
     return sanitise(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of all documents with their token ids and their place in the training sequences."""
+    """Pieces of all documents with their token ids and their place in the training sequences.
+
+    A null text counts as an empty one; repeated rows are packed each."""
     return pack(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
