@@ -104,12 +104,6 @@ def longest_consonant_run(word) -> Column:
                        lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
 
 
-def upper_letters(line) -> Column:
-    """Characters A-Z of the line after full Unicode upper-casing (so 'ß' gives 'SS')."""
-    kept = F.regexp_replace(F.upper(_col(line)), "[^A-Z]", "")
-    return non_empty(F.split(kept, ""))
-
-
 def strip_ws(s) -> Column:
     """Remove leading and trailing white space (tabs and carriage returns included)."""
     return F.regexp_replace(_col(s), r"^\s+|\s+\z", "")

@@ -12,12 +12,14 @@ Scale notes
 
 from __future__ import annotations
 
+from string import ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import code_duration
 from ..functions.text import (WHITESPACE_RUN, Tokenizer, is_blank, letter_words, longest_consonant_run,
-                              sorted_letters, strip_ws, upper_letters, words)
+                              sorted_letters, strip_ws, words)
 from .joins import broadcast_if_small, lookup
 
 
@@ -105,9 +107,13 @@ def longest_consonant_words(lines: DataFrame, line_col: str = "line") -> DataFra
 
 
 def letter_frequency(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``letter, n``: counts of A-Z after full Unicode upper-casing."""
-    letters = lines.select(F.explode(upper_letters(line_col)).alias("letter"))
-    return letters.groupBy("letter").agg(F.count(F.lit(1)).alias("n"))
+    """``letter, n``: counts of A-Z after full Unicode upper-casing, for letters that occur.
+
+    Each line adds to 26 sums, so no row is made for a character and one row leaves a task.
+    """
+    upper = lines.select(F.upper(line_col).alias("upper"))
+    sums = upper.agg(*[F.sum(F.regexp_count("upper", F.lit(c))).cast("bigint").alias(c) for c in ascii_uppercase])
+    return sums.unpivot([], list(ascii_uppercase), "letter", "n").where("n > 0")
 
 
 def code_table(codes: DataFrame) -> DataFrame:
