@@ -1,9 +1,10 @@
 """Account statements: every posting with the exact balance after it.
 
 A busy account can hold a large share of all postings, so no step keeps an account, or even
-its month, in one task.  Postings are cut into the hours of each booking day.  Totals of these
-hours (at most 24 for each day and account, whatever the account posts) are summed up along
-the account; a posting's balance is the sum carried into its hour plus the sum inside it.
+its month, in one task.  Postings are cut into the hours of each booking day: at most 24 for each
+day of an account, as long as postings are booked on the day they happen.  The hours' totals are
+summed up along the account; a posting's balance is the sum carried into its hour plus the sum
+inside it.
 """
 
 from __future__ import annotations
