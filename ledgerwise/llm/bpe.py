@@ -10,15 +10,17 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.settings import tokenizer_path
-from ledgerwise.llm.tokens import CACHE_PIECES, VISIBLE, PieceCache, digest, in_batches, load, read_tokenizer, text_rows
-
+from ledgerwise.llm.tokens import VISIBLE, PieceCache, Remembered, digest, in_batches, load, read_tokenizer, text_rows
 
+#: Bytes that remembered fragments may take, and as much again for words.
+FRAGMENT_BYTES = 32 << 20
 #: Pieces whose words and lower case are the same for Python and the tokenizers library.
 PLAIN = re.compile(r"[!-~À-ÖØ-öø-įĲ-ſ]*")
 PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-zß-öø-ſ0-9]+")
@@ -40,8 +42,8 @@ class FragmentEncoder:
         self.joinable = {pair for s in map(self.symbols, self.ids) for pair in zip(s, s[1:])}
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
-        self.known: dict[tuple[str, ...], list[str]] = {}
-        self.words: dict[str, tuple[int, str, str]] = {}
+        self.known = Remembered(FRAGMENT_BYTES)
+        self.words = Remembered(FRAGMENT_BYTES)
         steps = (parts.get("normalizer") or {}).get("normalizers", [])
         rule = next(iter((parts.get("pre_tokenizer") or {}).get("pretokenizers", [])), {}).get("pattern", {}).get("Regex")
         self.plain = PLAIN_SETTINGS == (" ".join(n.get("pattern", {}).get("Regex") or n["type"] for n in steps), rule)
@@ -65,19 +67,28 @@ class FragmentEncoder:
         yield tuple(symbols[begin:])
 
     def merged(self, fragment: tuple[str, ...]) -> list[str]:
-        """Tokens of one fragment: the pair that was learned first is joined, again and again."""
+        """Tokens of one fragment: the pair that was learned first is joined, again and again,
+        the leftmost first where it repeats."""
         if (found := self.known.get(fragment)) is not None:
             return found
-        parts, never = list(fragment), len(self.ranks)
-        ranks = [self.ranks.get(pair, never) for pair in zip(parts, parts[1:])]
-        while ranks and (rank := min(ranks)) < never:
-            at = ranks.index(rank)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
-            for i in range(max(0, at - 1), min(at + 1, len(ranks))):
-                ranks[i] = self.ranks.get((parts[i], parts[i + 1]), never)
-        if len(self.known) > CACHE_PIECES:
-            self.known.clear()
+        parts, ranks, end = list(fragment), self.ranks, len(fragment)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        due = [(ranks[pair], at) for at, pair in enumerate(zip(parts, parts[1:])) if pair in ranks]
+        heapify(due)
+        while due:
+            rank, at = heappop(due)
+            right = after[at]
+            if right == end or ranks.get((parts[at], parts[right])) != rank:
+                continue  # one of the two has been joined with another part since
+            parts[at] += parts[right]
+            parts[right], after[at] = "", after[right]
+            if after[at] < end:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < end and (rank := ranks.get((parts[left], parts[after[left]]))) is not None:
+                    heappush(due, (rank, left))
+        parts = [part for part in parts if part]
+        self.known.make_room(1, end)
         self.known[fragment] = parts
         return parts
 
@@ -115,8 +126,7 @@ class FragmentEncoder:
         """Count, ids and tokens of one word in lower case, remembered."""
         symbols = self.symbols("".join(map(self.bytes.__getitem__, word.encode())) + self.end)
         tokens = [token for fragment in self.fragments(symbols) for token in self.merged(fragment)]
-        if len(self.words) > CACHE_PIECES:
-            self.words.clear()
+        self.words.make_room(1, len(word))
         self.words[word] = found = (len(tokens), " ".join(str(self.ids[t]) for t in tokens), " ".join(tokens))
         return found
 

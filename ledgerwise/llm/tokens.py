@@ -24,8 +24,8 @@ LATIN = re.compile(r"[\n\r -~\xa1-\xac\xae-\u017f]*")
 #: How byte-level BPE tokenizers of this kind split text before merging.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces that a worker process remembers before it starts anew.
-CACHE_PIECES = 600_000
+#: Bytes that remembered pieces may take in a worker process, about, before it starts anew.
+CACHE_BYTES = 128 << 20
 #: Bytes of results that leave a task in one batch, about.
 BATCH_BYTES = 8 << 20
 
@@ -79,8 +79,25 @@ def byte_level_encoder(tokenizer_json: str) -> Callable[[list[str]], list[list[i
     return encode
 
 
-class PieceCache(dict):
-    """What ``encode`` gives for each piece; kept by worker process under ``key``."""
+class Remembered(dict):
+    """Results by text, forgotten all at once when they exceed ``limit`` bytes, about."""
+
+    def __init__(self, limit: int = CACHE_BYTES):
+        super().__init__()
+        self.limit, self.held = limit, 0
+
+    def make_room(self, texts: int, length: int) -> bool:
+        """Count ``texts`` more results for texts of ``length`` in all; whether the others had to go."""
+        full = self.held > self.limit
+        if full:
+            self.clear()
+            self.held = 0
+        self.held += 300 * texts + 12 * length
+        return full
+
+
+class PieceCache(Remembered):
+    """What ``encode`` gives for each piece."""
 
     def __init__(self, encode: Callable[[list[str]], list]):
         super().__init__()
@@ -88,7 +105,10 @@ class PieceCache(dict):
 
     @classmethod
     def shared(cls, key: tuple, make: Callable[[], Callable[[list[str]], list]]) -> PieceCache:
+        """The worker process's cache for ``key``; one for another key makes way for it."""
         if key not in _loaded:
+            for other in [k for k, held in _loaded.items() if isinstance(held, cls)]:
+                del _loaded[other]
             _loaded[key] = cls(make())
         return _loaded[key]
 
@@ -96,10 +116,9 @@ class PieceCache(dict):
         """The value of each piece, in order."""
         values = list(map(self.get, pieces))
         if None in values:
-            if len(self) > CACHE_PIECES:
-                self.clear()
-                values = [None] * len(pieces)
             missing = list({piece for piece, value in zip(pieces, values) if value is None})
+            if self.make_room(len(missing), sum(map(len, missing))):
+                missing = list(set(pieces))
             self.update(zip(missing, self.encode(missing)))
             values = list(map(self.__getitem__, pieces))
         return values

@@ -85,7 +85,7 @@ class PieceFeatures:
         self.cache = PieceCache(self._rows)
 
     def _rows(self, pieces: list[str]) -> range:
-        if len(self.cache) == 0:
+        if not self.cache:
             self.size = 0
         begin, self.size = self.size, self.size + len(pieces)
         while self.size > len(self.table):
@@ -121,16 +121,25 @@ class PieceFeatures:
                 exclaimed / size, signs / size, disguised / n]
 
 
-def with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    """``docs`` (a column ``text``, and ``row`` that is passed on) with an array of ``FEATURES``."""
+def with_features(docs: DataFrame, lexicon: dict[str, float], keep_text: bool = False) -> DataFrame:
+    """``docs`` (a column ``text``, and ``row`` that is passed on) with an array of ``FEATURES``.
+
+    The text itself is passed on only if asked for, and goes to the Python workers once."""
+    docs = docs.select("row", "text")
+    out = StructType([field for field in docs.schema if keep_text or field.name == "row"])
+    out = out.add("features", ArrayType(DoubleType()))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = PieceFeatures(lexicon)
-        for batch in batches:
-            found = [features.of(text or "") for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["row", "features"])
+        try:
+            for batch in batches:
+                found = [features.of(text.as_py() or "") for text in batch.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:len(out) - 1], pa.array(found, pa.list_(pa.float64()))], out.names)
+        finally:
+            features.cache = None  # it refers back to its owner, so the worker would keep both after the task
 
-    docs = docs.select("row", "text")
-    return docs.mapInArrow(run, StructType().add(docs.schema["row"]).add("features", ArrayType(DoubleType())))
+    return docs.mapInArrow(run, out)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, keep: tuple[str, ...] = ("doc_id",),
@@ -144,7 +153,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, keep:
     with ``score`` and ``predicted`` (1 from 0.5 on).  A null or empty text has all rates zero.
     Without labels of both classes every score is 0.
     """
-    rows = docs.select(F.struct(*keep).alias("row"), "text")
+    with_text = "text" in keep
+    rows = docs.select(F.struct(*(c for c in keep if c != "text")).alias("row"), "text")
+    kept = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in keep]
     known = labels.where(may_learn & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     order = F.xxhash64("doc_id")
     chosen = known.where("toxic = 0").orderBy(order, "doc_id").limit(sample).unionByName(
@@ -152,13 +163,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, keep:
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     lexicon = learn_lexicon(labelled)
     if not lexicon:
-        return rows.select("row.*", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        return rows.select(*kept, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
 
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="vector")
 
-    def vectors(df: DataFrame) -> DataFrame:
-        found = with_features(df, lexicon)
-        return vector.transform(found.select("row", *(F.col("features")[i].alias(f) for i, f in enumerate(FEATURES))))
+    def vectors(df: DataFrame, keep_text: bool = False) -> DataFrame:
+        found = with_features(df, lexicon, keep_text)
+        rates = (F.col("features")[i].alias(f) for i, f in enumerate(FEATURES))
+        return vector.transform(found.select(*found.columns[:-1], *rates))
 
     training = vectors(labelled.select(F.struct("doc_id", "toxic").alias("row"), "text"))
     training = training.select("row.*", "vector").withColumn("toxic", F.col("toxic").cast("double")).coalesce(8).persist()
@@ -171,9 +183,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, keep:
     curve = curve.fit(calibration) if calibration.take(1) else None
     training.unpersist()
 
-    scored = trees.transform(vectors(rows)).select("row", raw.alias("raw"))
+    scored = vectors(rows, with_text)
+    scored = trees.transform(scored).select(*(c for c in ("row", "text") if c in scored.columns), raw.alias("raw"))
     scored = curve.transform(scored) if curve else scored.withColumnRenamed("raw", "score")
-    return scored.select("row.*", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select(*kept, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def may_learn() -> Column:
