@@ -23,8 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document without text is scored as an empty one; repeated rows stay or go together."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rows = docs.select(F.struct(*map(column, docs.columns)).alias("document"), "doc_id", "text")
-    return score_toxicity(rows, labels, may_learn(), ("document",)).where("predicted = 0").select("document.*")
+    others = F.struct(*(column(c) for c in docs.columns if c != "text")).alias("document")
+    scored = score_toxicity(docs.select(others, "doc_id", "text"), labels, may_learn(), ("document", "text"))
+    return scored.where("predicted = 0").select(
+        *(F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
