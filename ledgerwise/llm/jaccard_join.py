@@ -1,12 +1,16 @@
 """Exact Jaccard self-join of documents on word n-grams, through a token-group matrix.
 
-Similar documents (those with the same smallest shingle hash) form groups of bounded size.
-For each group the join keeps the union of its members' tokens, where a token is the content
-of one *cell*: the shingle hash range is cut into cells, and documents with few different
-shingles must agree on a whole cell (differences cannot reach every cell).  A document is a
-query against every group that shares a token with it, and no other.  In a group pair that is
-opened, the union of shingles bounds a query's overlap once more, and only queries above the
-bound are compared with members.  No pair at or above the threshold is lost.
+A token is the content of one *cell*: the shingle hash range is cut into cells, and documents with
+few different shingles must agree on a whole cell (differences cannot reach every cell).  In short
+documents each shingle is a token.  Similar documents form groups of bounded size: each joins the
+most widely shared document, its *hub*, among those it has tokens in common with.
+
+Groups are first searched inside, their hub included, and what is linked becomes one component.
+For each group the join then keeps the union of its members' tokens, without the tokens whose
+holders are all in one component.  A document is a query against every group that shares such a
+token with another component, and no other.  In a group pair that is opened, the union of shingles
+bounds a query's overlap once more, and only queries above the bound are compared with members.
+No pair at or above the threshold is lost, except between documents connected already.
 """
 
 from __future__ import annotations
@@ -22,11 +26,14 @@ from pyspark.sql import functions as F
 
 from ledgerwise.llm.components import components, local_roots, stored
 from ledgerwise.llm.words import mix, word_hashes
+from ledgerwise.operators.joins import lookup
 
 #: Sizes of sets that share a layout of cells differ by this factor at most.
 CLASS_RATIO = 1.35
 #: Cells for each one that differences can reach, and some more for short documents.
 CELL_SHARE, SPARE_CELLS = 1.3, 3
+#: Sets up to this size are compared by single shingles, since many of their cells would be empty.
+SHORT = 16
 #: Shingles held by a group at most, apart from a single longer document.
 GROUP_SHINGLES = 50_000
 
@@ -62,7 +69,7 @@ def _class_of(size: int, percent: int) -> int:
 
 def cell_tokens(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
     """One hash for the content of each cell, under every layout that a partner may use, each with the
-    number of them that the set shares with any partner at least.
+    number of them that the set shares with any partner at least; shingles where a partner may be short.
 
     A layout has cells enough for its largest sets.  Differences with the partners of a smaller set
     reach fewer of them, so the last cells of its layout are left out by as many."""
@@ -72,7 +79,9 @@ def cell_tokens(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarra
         return []  # only an equal set can reach the threshold
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(mix(shingles), out=sums[1:])
-    out = []
+    out = [(-(-n * percent // 100), mix(shingles))] if n * percent <= SHORT * 100 else []
+    if n <= SHORT:
+        return out
     for number in range(_class_of(n, percent), _class_of(most, percent) + 1):
         top, agreed, begins = _layout(number, percent)
         reached = (n + min(top, most)) * (100 - percent) // (100 + percent)
@@ -105,14 +114,13 @@ def _key(shingles: np.ndarray) -> int:
 def _summaries(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, groups = [], [], []
+            sizes, keys = [], []
             for s in shingle_sets(batch.column(1).to_pylist(), words):
                 sizes.append(len(s))
                 keys.append(_key(s))
-                groups.append((s * np.uint64(0xD6E8FEB86659FD93)).min() if len(s) else 0)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array(_signed(np.array(keys, np.uint64))),
-                pa.array(_signed(np.array(groups, np.uint64)))], ["doc_id", "n_shingles", "key", "near"])
+                batch.column(0), pa.array(sizes, pa.int64()), pa.array(_signed(np.array(keys, np.uint64)))],
+                ["doc_id", "n_shingles", "key"])
     return run
 
 
@@ -196,12 +204,12 @@ def linked_in_group(left: list[np.ndarray], right: list[np.ndarray], percent: in
     return np.concatenate(a or [none]), np.concatenate(b or [none])
 
 
-def _open_groups(percent: int):
+def _search(percent: int):
+    """Links between the sets of two groups, or of one group when both are the same."""
     def run(pair: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("key")
+        rows = rows.drop_duplicates(["key", "own"])
         sets = [np.frombuffer(x, dtype=np.uint64) for x in rows["shingles"]]
-        one = np.flatnonzero((rows["own"] == pair[0]).to_numpy())
-        two = np.flatnonzero((rows["own"] == pair[1]).to_numpy())
+        one, two = (np.flatnonzero((rows["own"] == own).to_numpy()) for own in pair)
         if not len(one) or not len(two):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         a, b = linked_in_group([sets[i] for i in one], [sets[i] for i in two], percent)
@@ -212,6 +220,46 @@ def _open_groups(percent: int):
     return run
 
 
+def _shared_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``token, key, weight``: the rarest tokens of each set, as many as any partner must have one of.
+
+    ``weight`` adds up how many sets hold each of the set's tokens."""
+    tokens = docs.select("text").mapInArrow(_cells(words, percent), "key long, shared int, tokens array<long>")
+    tokens = tokens.select(F.explode("tokens").alias("token"), "key", "shared")
+    tokens = tokens.repartition("token").sortWithinPartitions("token", "key").mapInArrow(
+        _repeated, "token long, key long, shared int")
+    tokens = stored(tokens, "repeated-tokens")
+    tokens = lookup(tokens, tokens.groupBy("token").agg(F.count("*").alias("n")), ["token"])
+    own = Window.partitionBy("key")
+    frequent = F.row_number().over(Window.partitionBy("key", "shared").orderBy(F.desc("n"), "token"))
+    tokens = tokens.repartition("key").select("token", "key", "shared", F.sum("n").over(own).alias("weight"), frequent.alias("place"))
+    return stored(tokens.where("place >= shared").select("token", "key", "weight"), "shared-tokens")
+
+
+def _hub_groups(tokens: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``key, own, hub``: the group of each set, a part of those that gather around its hub."""
+    top = tokens.groupBy("token").agg(F.max(F.struct("weight", "key")).alias("top"))
+    hubs = lookup(tokens, top, ["token"]).groupBy("key").agg(F.max("top")["key"].alias("hub")).join(sizes, "key")
+    parts = hubs.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts"))
+    own = F.xxhash64("hub", F.pmod(F.xxhash64("key"), "parts"))
+    return stored(lookup(hubs, parts, ["hub"]).select("key", own.alias("own"), "hub"), "hub-groups")
+
+
+def _openings(tokens: DataFrame) -> DataFrame:
+    """``key, own, a, b``: the pairs of groups in which a set meets others of its tokens' holders.
+
+    ``tokens`` has ``token, key, own, component``.  Most holders of a common token are in one
+    component; they meet only the groups of the others, so their number is not multiplied by itself."""
+    main = tokens.groupBy("token", "component").agg(F.count("*").alias("n")).groupBy("token").agg(
+        F.count("*").alias("components"), F.max(F.struct("n", "component"))["component"].alias("main"))
+    tokens = stored(lookup(tokens, main.where("components > 1"), ["token"]), "open-tokens")
+    groups = tokens.select("token", F.col("own").alias("with"), F.col("component").alias("other"), "main").distinct()
+    apart = "own <> with AND component <> other"
+    met = (tokens.where("component <> main").join(groups.drop("main"), "token").where(apart)).unionByName(
+        tokens.where("component = main").join(groups.where("other <> main").drop("main"), "token").where(apart))
+    return met.select("key", "own", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b")).distinct()
+
+
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that a chain of Jaccard links connects.
 
@@ -225,35 +273,27 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     every = stored(docs.mapInArrow(
-        _summaries(words), "doc_id long, n_shingles long, key long, near long"), "shingle-summaries")
+        _summaries(words), "doc_id long, n_shingles long, key long"), "shingle-summaries")
 
     distinct = every.where("n_shingles > 0").groupBy("key").agg(
-        F.min("near").alias("near"), F.min("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"))
-    full = distinct.groupBy("near").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts")).where("parts > 1")
-    grouped = distinct.join(full, "near", "left").select(
-        "key", "doc_id", F.xxhash64("near", F.coalesce(F.pmod(F.xxhash64("key"), "parts"), F.lit(0))).alias("own"))
-    grouped = stored(grouped, "shingle-groups")
+        F.min("n_shingles").alias("n_shingles"), F.min("doc_id").alias("doc_id"))
+    tokens = _shared_tokens(docs, words, percent)
+    groups = _hub_groups(tokens, distinct.select("key", "n_shingles"))
 
-    tokens = docs.select("text").mapInArrow(_cells(words, percent), "key long, shared int, tokens array<long>")
-    tokens = tokens.select(F.explode("tokens").alias("token"), "key", "shared")
-    tokens = tokens.repartition("token").sortWithinPartitions("token", "key").mapInArrow(
-        _repeated, "token long, key long, shared int")
-    tokens = stored(tokens, "repeated-tokens")
-    tokens = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("n")), "token")
-    frequent = F.row_number().over(Window.partitionBy("key", "shared").orderBy(F.desc("n"), "token"))
-    tokens = tokens.withColumn("place", frequent).where("place >= shared").select("token", "key")
-    matrix = stored(tokens.join(grouped.select("key", "own"), "key"), "token-groups")
-    other = matrix.groupBy("token", "own").agg(F.count("*").alias("n")).withColumnRenamed("own", "with")
-    opened = (matrix.join(other, "token").where("own <> with OR n > 1")
-              .select("key", "own", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b")).distinct())
-    opened = stored(opened, "opened-groups")
-
-    wanted = opened.select("key").distinct().join(grouped, "key").select("doc_id").distinct()
+    wanted = groups.select("key").join(distinct, "key").select("doc_id").distinct()
     texts = docs.join(wanted, F.equal_null(docs["doc_id"], wanted["doc_id"]), "left_semi").select("text")
-    sets = texts.mapInArrow(_sets(words), "key long, shingles binary")
-    links = (sets.join(opened, "key").groupBy("a", "b")
-             .applyInPandas(_open_groups(percent), "a long, b long"))
-    found = components(links, "shingle-components")
+    sets = stored(texts.mapInArrow(_sets(words), "key long, shingles binary"), "shingle-sets")
+
+    def search(opened: DataFrame) -> DataFrame:
+        return sets.join(opened, "key").groupBy("a", "b").applyInPandas(_search(percent), "a long, b long")
+
+    hubs = groups.select(F.col("hub").alias("key"), "own")  # a hub is in every part of its group
+    inside = groups.select("key", "own").unionByName(hubs).distinct()
+    links = stored(search(inside.select("key", "own", F.col("own").alias("a"), F.col("own").alias("b"))), "group-links")
+    found = components(links, "group-components").withColumnRenamed("node", "key")
+    members = groups.select("key", "own").join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    between = search(stored(_openings(tokens.select("token", "key").join(members, "key")), "opened-groups"))
+    found = components(links.unionByName(between), "shingle-components")
 
     rows = every.select("doc_id", "n_shingles", "key").join(
         found.withColumnRenamed("node", "key"), "key", "left")

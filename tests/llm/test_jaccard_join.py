@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from ledgerwise.llm import jaccard_join
 from ledgerwise.llm.components import components
 from ledgerwise.llm.jaccard_join import jaccard_components
 
@@ -58,3 +59,27 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 400), (5, 5), (None, 3)], "a long, b long")
     got = {r["node"]: r["component"] for r in components(links).collect()}
     assert got == {**{i: 0 for i in range(201)}, 400: 400, 500: 400}
+
+
+def test_unrelated_short_texts_share_no_tokens(spark):
+    rng = np.random.default_rng(3)
+    docs = [(i, " ".join(f"w{x}" for x in rng.integers(0, 5000, 6 + i % 12))) for i in range(3000)]
+    assert jaccard_join._shared_tokens(spark.createDataFrame(docs, "doc_id long, text string"), 5, 80).count() == 0
+
+
+def test_many_changed_copies_in_parts_of_a_group(spark, monkeypatch):
+    """Copies of one text with more and more words changed, beside texts that share half of it."""
+    monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", 1500)
+    rng = np.random.default_rng(4)
+    base = [f"w{x}" for x in rng.integers(0, 5000, 100)]
+    docs = []
+    for i in range(260):
+        words = list(base)
+        for at in rng.integers(0, 100, i % 6):
+            words[at] = f"x{rng.integers(0, 10**6)}"
+        if i % 5 == 4:
+            words[50:] = [f"y{i % 20}-{at}" for at in range(50)]
+        docs.append((i, " ".join(words)))
+    docs = docs[1:]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(map(tuple, jaccard_components(frame, 5, 80).collect())) == brute_force(docs, 5, 80)
