@@ -3,7 +3,9 @@
 Vectors lie in lists around centroids; a vector near a border lies in several.  A graph over the
 centroids, small enough for every task's memory, is searched for the lists near a vector: it is
 walked outwards from the closest centroid found, as far as a ratio to that centroid's distance.
-The ratio for queries is measured on the sample that the centroids come from.
+The ratio for queries is measured on the sample that the centroids come from.  Where the lists
+within it hold too few vectors, as around a vector far from all others, it counts from the distance
+at which they hold enough.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ LIST_ROWS, MOST_LISTS, BLOCK_ROWS = 500, 4_096, 4_096
 COPIES, BORDER = 3, 1.04
 #: Links of each centroid in the graph.
 LINKS = 16
+#: Lists searched for a query hold this many vectors for each neighbour wanted, at least.
+ROOM = 4
+#: Rows of the sample that are compared with all centroids at once.
+SAMPLE_BLOCK = 1_024
 
 
 def usable(vector: Column) -> Column:
@@ -44,6 +50,10 @@ def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
 
 
+def in_blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[begin:begin + SAMPLE_BLOCK] for begin in range(0, len(rows), SAMPLE_BLOCK))
+
+
 class Centroids:
     """Centroids of lists of similar length, and the graph that finds those near a vector."""
 
@@ -51,16 +61,21 @@ class Centroids:
         rng = np.random.default_rng(0)
         lists = max(1, min(lists, len(np.unique(sample, axis=0))))
         self.at = np.unique(sample, axis=0)[rng.permutation(len(np.unique(sample, axis=0)))[:lists]].copy()
+        self.held = None
         price = np.zeros(lists)
         for _ in range(rounds):  # a long list becomes dear, so that lengths even out
-            distance = squared(sample, self.at)
-            own = (distance + price).argmin(1)
+            own, total = [], 0.0
+            for part in in_blocks(sample):
+                distance = squared(part, self.at)
+                total += distance.sum()
+                own.append((distance + price).argmin(1))
+            own = np.concatenate(own)
             size = np.bincount(own, minlength=lists)
             sums = np.zeros_like(self.at)
             np.add.at(sums, own, sample)
             self.at[size > 0] = sums[size > 0] / size[size > 0, None]
-            price += 0.02 * distance.mean() * np.clip(size * lists / len(sample) - 1, -1, 1)
-        near = squared(self.at, self.at).argsort(1)[:, 1:LINKS // 2 + 1]
+            price += 0.02 * total / (len(sample) * lists) * np.clip(size * lists / len(sample) - 1, -1, 1)
+        near = np.concatenate([squared(part, self.at).argsort(1)[:, 1:LINKS // 2 + 1] for part in in_blocks(self.at)])
         far = rng.integers(0, lists, (lists, LINKS // 2))  # keep the graph connected
         ring = (np.arange(lists)[:, None] + 1) % lists
         self.links = np.concatenate([near, far, ring], axis=1)
@@ -83,6 +98,21 @@ class Centroids:
         seen[seen > ratio * seen.min(1, keepdims=True) + 1e-12] = np.inf
         return seen
 
+    def search_enough(self, vectors: np.ndarray, ratio: float, least: int) -> np.ndarray:
+        """Like :meth:`search`, but the lists reached hold ``least`` vectors together, or are all lists.
+
+        ``held`` says how many each list holds."""
+        seen = self.search(vectors, ratio)
+        short = np.flatnonzero(np.isfinite(seen) @ self.held < least)
+        if len(short):
+            distance = np.sqrt(squared(vectors[short], self.at))
+            order = distance.argsort(1)
+            enough = np.minimum((self.held[order].cumsum(1) < least).sum(1), len(self.at) - 1)
+            rows = np.arange(len(short))
+            limit = distance[rows, order[rows, enough]] * max(ratio, 1) * (1 + 1e-9)
+            seen[short] = np.where(distance <= limit[:, None], distance, np.inf)
+        return seen
+
     def homes(self, vectors: np.ndarray) -> np.ndarray:
         """The lists that hold each vector, -1 where there are fewer than ``COPIES``."""
         seen = self.search(vectors, BORDER)
@@ -99,9 +129,11 @@ class Centroids:
         if not near.size:
             return np.inf
         to = np.sqrt(squared(asked, self.at))
-        homes = self.homes(sample)[near]
+        homes = np.concatenate([self.homes(part) for part in in_blocks(sample)])[near]
         least = np.where(homes >= 0, to[np.arange(len(asked))[:, None, None], homes], np.inf).min(2)
-        return float(np.quantile(least / np.maximum(to.min(1, keepdims=True), 1e-12), share))
+        closest = to.min(1)
+        inside = closest > 1e-6 * to.mean(1)  # a vector that is a centroid itself says nothing
+        return float(np.quantile(least[inside] / closest[inside, None], share)) if inside.any() else 1.0
 
 
 def closest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -135,16 +167,19 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, share:
     sample = matrix(sample.column(0).combine_chunks())
     centroids = Centroids(sample, min(MOST_LISTS, -(-n // LIST_ROWS)))
     ratio = centroids.query_ratio(sample, k, share)
-    shared = spark.sparkContext.broadcast(centroids)
+    # A vector lies in up to COPIES lists, and a query is no neighbour of its own.
+    least = ROOM * COPIES * (k + 1)
 
     def spread(asking: bool):
+        shared = spark.sparkContext.broadcast(centroids)
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for begin in range(0, batch.num_rows, 1024):
                     part = batch.slice(begin, 1024)
                     own = matrix(part.column(1))
                     if asking:
-                        at, lists = np.nonzero(np.isfinite(shared.value.search(own, ratio)))
+                        at, lists = np.nonzero(np.isfinite(shared.value.search_enough(own, ratio, least)))
                     else:
                         homes = shared.value.homes(own)
                         at, places = np.nonzero(homes >= 0)
@@ -155,6 +190,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, share:
 
     kind = "list long, vec_id long, " + f"embedding {rows.schema['embedding'].dataType.simpleString()}"
     lists = stored(rows.mapInArrow(spread(False), kind), "posting-lists")
+    centroids.held = np.zeros(len(centroids.at), dtype=np.int64)
+    for row in lists.groupBy("list").agg(F.count_distinct("vec_id").alias("n")).collect():  # at most MOST_LISTS rows
+        centroids.held[row["list"]] = row["n"]
     asked = stored(rows.where(queries).mapInArrow(spread(True), kind), "routed-queries")
 
     # A group is a block of a list with a block of its queries, so none grows with the data.

@@ -52,6 +52,23 @@ def test_recall_on_shared_embeddings(spark, data_root):
     assert hits >= 0.93 * total
 
 
+def test_far_vectors_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(6000, 16)).astype(np.float32)
+    data[::150] = rng.normal(size=(40, 16)) * 40  # far from the others and from each other
+    data[75:79] = 500 + rng.normal(size=(4, 16)) * 0.01  # a few that have only each other
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<float>")
+    asked = [*range(0, 6000, 150), *range(75, 79)]
+    got = nearest_neighbours(rows, F.col("vec_id").isin(asked)).toPandas()
+    assert (got.groupby("query_id").size().reindex(asked) == 10).all()
+    data, hits = data.astype(np.float64), 0
+    for query, found in got.groupby("query_id"):
+        distance = np.sqrt(((data - data[query]) ** 2).sum(1))
+        distance[query] = np.inf
+        hits += len(set(found.vec_id) & set(np.argsort(distance)[:10]))
+    assert hits >= 0.93 * 10 * len(asked)
+
+
 def test_few_vectors(spark):
     few = frame(spark, np.eye(24, dtype=np.float32)[:3])
     assert [tuple(r)[:3] for r in nearest_neighbours(few, F.col("vec_id") == 0).orderBy("rank").collect()] == [(0, 1, 1), (0, 2, 2)]
