@@ -24,6 +24,10 @@ def test_band_join_is_an_equi_join(spark, sf_dir):
     assert "EqualTo(sex,M)" in plan and "EqualTo(sex,F)" in plan
 
 
+def test_band_join_gathers_neither_side(spark, sf_dir):
+    assert "Broadcast" not in _formatted(people_jobs.age_band_pairs(spark, sf_dir))
+
+
 PYTHON_FREE = [
     (ledger_jobs, "daily_balance"), (ledger_jobs, "account_daily_balance"), (ledger_jobs, "top_debits"),
     (ledger_jobs, "long_descriptions"), (text_jobs, "top_words"), (text_jobs, "anagram_job"),
