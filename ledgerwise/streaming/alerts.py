@@ -21,8 +21,9 @@ the partitions present are exactly the processed batches.
 Scale notes: per-batch partial counts and sums are ``groupBy`` aggregates combined
 map-side, so a hot account costs one row per task before the shuffle.  Alerts join the
 batch's debits to the stats of their key through slices of each key, so that a hot account's
-debits spread over many tasks (adaptive execution is off inside a stateful stream); bank-wide
-stats are a few rows and are broadcast.  State holds one row per key (running means), the
+debits spread over many tasks (adaptive execution is off inside a stateful stream).  These joins
+shuffle both sides, since broadcasting would gather every account's stats in the driver at every
+batch; bank-wide stats are a few rows and are broadcast.  State holds one row per key (running means), the
 last ``window`` batches' partials per key (window means), or the last ``window``
 batches' debits (window re-tests), never the whole history.  Within-batch ordering for
 :class:`PriorAlerts` is split into time buckets so one account never lands in one task.
@@ -99,7 +100,7 @@ class _Handler:
             return debits.join(F.broadcast(means), period)
         sliced = debits.withColumn("_slice", F.pmod(F.xxhash64(*self.row_cols), F.lit(SLICES)))
         slices = sliced.select(*self.keys, "_slice").distinct()
-        return sliced.join(means.join(slices, self.keys), [*self.keys, "_slice", period])
+        return sliced.hint("merge").join(means.hint("merge").join(slices, self.keys), [*self.keys, "_slice", period])
 
     def rows(self, kind: str) -> DataFrame | None:
         df = self.out.read()

@@ -2,6 +2,7 @@
 over the same batch numbers."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwise.plans import load_sql
 from ledgerwise.plans import streams as jobs
@@ -127,3 +128,14 @@ def test_cluster_alerts_go_on_after_a_stop(spark, stream_dir, tmp_path):
     nearest = {i: min(range(4), key=lambda c: abs(x - centers[c])) for i, x in lines}
     expected = sorted((c, i) for i, c in nearest.items() if c in (0, 3))
     assert sorted((r.cluster, r.line_id) for r in rows if r.kind == "alert") == expected
+
+
+@pytest.mark.parametrize("kind", ["WindowNewAlerts"])
+def test_account_alerts_gather_no_stats_in_the_driver(spark, tmp_path, kind):
+    from ledgerwise.streaming import alerts
+
+    debits = spark.createDataFrame([(1, 1, 0, -5.0)], "account_id long, tx_id long, batch_no long, amount double").withColumn(
+        "ts", F.lit("2024-01-01").cast("timestamp"))
+    handler = getattr(alerts, kind)(spark, str(tmp_path), ["account_id"], jobs.ACCOUNT, ["account_id", "tx_id", "batch_no", "amount"])
+    for part in handler.process(debits, 0):
+        assert "Broadcast" not in part._jdf.queryExecution().executedPlan().toString()
