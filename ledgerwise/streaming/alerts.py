@@ -132,7 +132,7 @@ class RunningAlerts(_Handler):
         flagged = (self.with_mean_of_key(debits, current)
                    .where(exceeds_mean("amount", "mean", self.factor))
                    .select(*self.row_cols, pct_of_mean("amount", "mean").alias("pct")))
-        stats = current.join(part.select(*self.keys), self.keys, "left_semi") if self.keys else current
+        stats = current.hint("merge").join(part.select(*self.keys), self.keys, "left_semi") if self.keys else current
         return [_tag(flagged, "alert"), _tag(stats, "stats"), _tag(merged, "state")]
 
     def running_stats(self) -> DataFrame | None:
