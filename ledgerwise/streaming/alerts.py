@@ -242,8 +242,8 @@ class PriorAlerts(_Handler):
                       .withColumn("in_s", F.coalesce(F.sum("amount").over(inside), F.lit(0.0))))
         prev_cols = prev.select(*keys, F.col("n").alias("prev_n"), F.col("total").alias("prev_total"))
         before_bucket = (per_bucket.select(*keys, "_bucket", "bucket_n", "bucket_s")
-                         .join(prev_cols, keys, "left"))
-        joined = ranked.join(before_bucket, keys + ["_bucket"])
+                         .hint("merge").join(prev_cols, keys, "left"))
+        joined = ranked.hint("merge").join(before_bucket, keys + ["_bucket"])
         prior_n = (F.coalesce("prev_n", F.lit(0)) + F.col("bucket_n") + F.col("in_n")).cast("bigint")
         prior_s = F.coalesce("prev_total", F.lit(0.0)) + F.col("bucket_s") + F.col("in_s")
         scored = (joined.withColumn("prior_n", prior_n)

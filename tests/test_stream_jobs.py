@@ -130,7 +130,7 @@ def test_cluster_alerts_go_on_after_a_stop(spark, stream_dir, tmp_path):
     assert sorted((r.cluster, r.line_id) for r in rows if r.kind == "alert") == expected
 
 
-@pytest.mark.parametrize("kind", ["WindowNewAlerts", "RunningAlerts"])
+@pytest.mark.parametrize("kind", ["WindowNewAlerts", "RunningAlerts", "PriorAlerts"])
 def test_account_alerts_gather_no_stats_in_the_driver(spark, tmp_path, kind):
     from ledgerwise.streaming import alerts
 
