@@ -1,4 +1,5 @@
 import math
+import re
 import random
 from itertools import permutations
 
@@ -83,3 +84,17 @@ def test_members_belong_to_their_nearest_segment(spark, tiny_dir):
     assert all(math.dist(p, centers[r.segment]) <= min(math.dist(p, c) for c in centers) + 1e-3 for p, r in zip(points, rows))
     means = [sum(r.received for r in rows if r.segment == s) / len(groups[s]) for s in range(4)]
     assert means == sorted(means)
+
+
+def test_rows_that_may_close_a_ring_are_shuffled_as_bare_numbers(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 1.0)], "src long, dst long, amount double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = three_account_rings(edges)
+        plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    inputs = [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
+    pairs = [set(columns) for columns in inputs if "x" in columns and {"z", "z_place"} & set(columns) and {"y", "y_place"} & set(columns)]
+    assert pairs == [{"x", "y", "z", "by_y", "by_z"}]
