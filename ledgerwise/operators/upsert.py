@@ -6,10 +6,10 @@ with dynamic partition overwrite, then records b as merged.  Because a batch onl
 replaces its own partition and only reads earlier ones, rerunning a batch changes
 nothing, and a job stopped at any point resumes at the batch after the last recorded one.
 
-Scale note: the pending batches are staged once by batch number, so a merge reads only its own
-rows of the input.  Each merge anti-joins the batch against the tx_id column of the earlier
-partitions (Parquet reads only that column); the batch side is small and shuffled by
-tx_id, and adaptive execution broadcasts it when it is.
+Scale note: transaction numbers are spread over all batches, so a batch merged alone
+(:func:`merge_batch`) is compared with the tx_id column of the whole ledger before it.  A run
+over many batches compares them all at once (:func:`new_rows`), however many there are, stages
+what each one adds by batch number and then inserts batch after batch.
 """
 
 from __future__ import annotations
@@ -59,6 +59,12 @@ def merge_batch(tx: DataFrame, batch_no: int, ledger_dir: str) -> None:
     if rows is not None:
         known = rows.where(F.col("first_batch") < batch_no).select("tx_id")
         batch = batch.join(known, "tx_id", "left_anti")
+    _insert(batch, batch_no, ledger_dir)
+
+
+def _insert(batch: DataFrame, batch_no: int, ledger_dir: str) -> None:
+    """Write new ledger rows as the partition of their batch and record the batch as merged."""
+    spark = batch.sparkSession
     (batch.select(*LEDGER_COLUMNS, F.lit(batch_no).cast("bigint").alias("first_batch"))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("first_batch").parquet(_rows_dir(ledger_dir)))
@@ -68,6 +74,20 @@ def merge_batch(tx: DataFrame, batch_no: int, ledger_dir: str) -> None:
           .partitionBy("batch_no").parquet(_progress_dir(ledger_dir)))
 
 
+def new_rows(tx: DataFrame, ledger_dir: str, done: int | None) -> DataFrame:
+    """Rows of ``tx`` that merging its batches in ascending order adds to the ledger, merged up to ``done``.
+
+    One pass finds the first copy of each tx_id among all batches and leaves out those that the
+    ledger holds.  Rows without a tx_id match no others: each batch adds one, if it has any.
+    """
+    unnumbered = F.when(F.col("tx_id").isNull(), F.col("batch_no"))
+    first = first_copies(tx, F.struct("tx_id", unnumbered))
+    if done is None:
+        return first
+    known = tx.sparkSession.read.parquet(_rows_dir(ledger_dir)).where(F.col("first_batch") <= done)
+    return first.join(known.select("tx_id"), "tx_id", "left_anti").select(*tx.columns)
+
+
 def staged_by_batch(tx: DataFrame) -> DataFrame:
     """``tx`` written once with a folder for each batch, balanced by size, and read from there."""
     path = new_work_dir(tx.sparkSession, "staged-batches")
@@ -84,9 +104,9 @@ def upsert_batches(tx: DataFrame, ledger_dir: str, stop_after: int | None = None
     done = last_merged_batch(tx.sparkSession, ledger_dir)
     if done is not None:
         tx = tx.where(F.col("batch_no") > done)
-    tx = staged_by_batch(tx)
+    added = staged_by_batch(new_rows(tx, ledger_dir, done))
     for (b,) in tx.select("batch_no").distinct().orderBy("batch_no").collect():
-        merge_batch(tx, b, ledger_dir)
+        _insert(added.where(F.col("batch_no") == b), b, ledger_dir)
         done = b
         if stop_after is not None and b >= stop_after:
             break

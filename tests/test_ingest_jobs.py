@@ -80,6 +80,24 @@ def test_upsert_resumes_and_reruns_are_noops(spark, tiny_dir, tmp_path):
                       context="ledger_upsert_by_batch")
 
 
+def test_merging_more_batches_reads_the_ledger_no_more_often(spark, tmp_path, monkeypatch):
+    """Made-up transactions; number 1 comes in every batch, and each batch has one without a number."""
+    from ledgerwise.operators import upsert
+
+    reads, read = [], upsert._read_or_none
+    monkeypatch.setattr(upsert, "_read_or_none", lambda *args: reads.append(args) or read(*args))
+    rows = [(i, b, float(b)) for b in range(4) for i in (1, 10 + b, None)]
+    tx = spark.createDataFrame(rows, "tx_id long, batch_no long, amount double").selectExpr(
+        "tx_id", "7L account_id", "timestamp '2024-01-01' ts", "'2024-01-01' date", "'x' desc", "amount", "batch_no",
+        "timestamp '2024-01-02' arrived_at")
+    target = str(tmp_path / "ledger")
+    assert upsert.upsert_batches(tx, target, stop_after=1) == 1 and upsert.upsert_batches(tx, target) == 3
+    assert len(reads) == 2
+    merged = spark.read.parquet(f"{target}/rows").select("tx_id", "first_batch").collect()
+    assert sorted(map(str, map(tuple, merged))) == sorted(
+        ["(1, 0)", *(f"({10 + b}, {b})" for b in range(4)), *(f"(None, {b})" for b in range(4))])
+
+
 def test_global_row_number_matches_window(spark):
     from pyspark.sql import functions as F, Window
     from ledgerwise.operators.ranking import global_row_number
