@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.components import components, local_roots, stored
 from ledgerwise.llm.words import mix, word_hashes
 from ledgerwise.operators.joins import lookup
+from ledgerwise.session import new_work_dir, passing_work_dirs
 
 #: Sizes of sets that share a layout of cells differ by this factor at most.
 CLASS_RATIO = 1.35
@@ -275,25 +276,28 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     every = stored(docs.mapInArrow(
         _summaries(words), "doc_id long, n_shingles long, key long"), "shingle-summaries")
 
-    distinct = every.where("n_shingles > 0").groupBy("key").agg(
-        F.min("n_shingles").alias("n_shingles"), F.min("doc_id").alias("doc_id"))
-    tokens = _shared_tokens(docs, words, percent)
-    groups = _hub_groups(tokens, distinct.select("key", "n_shingles"))
-
-    wanted = groups.select("key").join(distinct, "key").select("doc_id").distinct()
-    texts = docs.join(wanted, F.equal_null(docs["doc_id"], wanted["doc_id"]), "left_semi").select("text")
-    sets = stored(texts.mapInArrow(_sets(words), "key long, shingles binary"), "shingle-sets")
-
-    def search(opened: DataFrame) -> DataFrame:
-        return sets.join(opened, "key").groupBy("a", "b").applyInPandas(_search(percent), "a long, b long")
-
-    hubs = groups.select(F.col("hub").alias("key"), "own")  # a hub is in every part of its group
-    inside = groups.select("key", "own").unionByName(hubs).distinct()
-    links = stored(search(inside.select("key", "own", F.col("own").alias("a"), F.col("own").alias("b"))), "group-links")
-    found = components(links, "group-components").withColumnRenamed("node", "key")
-    members = groups.select("key", "own").join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    between = search(stored(_openings(tokens.select("token", "key").join(members, "key")), "opened-groups"))
-    found = components(links.unionByName(between), "shingle-components")
+    result = new_work_dir(spark, "shingle-groups")
+    with passing_work_dirs(spark):
+        distinct = every.where("n_shingles > 0").groupBy("key").agg(
+            F.min("n_shingles").alias("n_shingles"), F.min("doc_id").alias("doc_id"))
+        tokens = _shared_tokens(docs, words, percent)
+        groups = _hub_groups(tokens, distinct.select("key", "n_shingles"))
+
+        wanted = groups.select("key").join(distinct, "key").select("doc_id").distinct()
+        texts = docs.join(wanted, F.equal_null(docs["doc_id"], wanted["doc_id"]), "left_semi").select("text")
+        sets = stored(texts.mapInArrow(_sets(words), "key long, shingles binary"), "shingle-sets")
+
+        def search(opened: DataFrame) -> DataFrame:
+            return sets.join(opened, "key").groupBy("a", "b").applyInPandas(_search(percent), "a long, b long")
+
+        hubs = groups.select(F.col("hub").alias("key"), "own")  # a hub is in every part of its group
+        inside = groups.select("key", "own").unionByName(hubs).distinct()
+        links = stored(search(inside.select("key", "own", F.col("own").alias("a"), F.col("own").alias("b"))), "group-links")
+        found = components(links, "group-components").withColumnRenamed("node", "key")
+        members = groups.select("key", "own").join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        between = search(stored(_openings(tokens.select("token", "key").join(members, "key")), "opened-groups"))
+        components(links.unionByName(between), "shingle-components").write.parquet(result)
+    found = spark.read.schema("node long, component long").parquet(result)
 
     rows = every.select("doc_id", "n_shingles", "key").join(
         found.withColumnRenamed("node", "key"), "key", "left")

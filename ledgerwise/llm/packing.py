@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.components import stored
 from ledgerwise.llm.settings import tokenizer_path
 from ledgerwise.llm.tokens import SPACED, PieceCache, byte_level_encoder, digest, in_batches, load, read_tokenizer, text_rows
+from ledgerwise.session import new_work_dir, passing_work_dirs
 
 _QUEUED = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("task", pa.int64()), ("place", pa.int64()),
                      ("doc_tokens", pa.int64()), ("ids", pa.binary())])
@@ -80,7 +81,7 @@ def _cut(quantum: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for doc_id, source, place, n, ids, total in text_rows(batches):
-                ids = np.frombuffer(ids, dtype="<u2" if len(ids) == 2 * n else "<u4").astype("<u4").tobytes()
+                width = len(ids) // n
                 full, points = total // quantum, cut_points(place, n, total, quantum).tolist()
                 for at, to in zip(points, points[1:]):
                     turn = at // quantum
@@ -88,14 +89,26 @@ def _cut(quantum: int, with_ids: bool):
                         size, due = quantum, (turn + 0.5) / full
                     else:
                         size, due = _turn_size(total % quantum, at - full * quantum), 0.0
-                    piece = ids[4 * (at - place):4 * (to - place)]
-                    yield (doc_id, source, at - place, to - at, zlib.crc32(piece), n, size, due, at,
+                    piece = ids[width * (at - place):width * (to - place)]
+                    yield (doc_id, source, at - place, to - at, zlib.crc32(_wide(piece, to - at)), n, size, due, at,
                            piece if with_ids else None)
 
         yield from in_batches(rows(), _CUT, lambda row: 100 + 4 * row[3] * with_ids)
     return run
 
 
+def _wide(ids: bytes, n: int) -> bytes:
+    """``n`` ids of 16 or 32 bits as 32-bit ones."""
+    return ids if len(ids) == 4 * n else np.frombuffer(ids, dtype="<u2").astype("<u4").tobytes()
+
+
+def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with their last column, the ids, in 32 bits."""
+    for batch in batches:
+        ids = map(_wide, batch.column("ids").to_pylist(), batch.column("length").to_pylist())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids, pa.binary())], names=batch.schema.names)
+
+
 def _turn_size(rest: int, offset: int) -> int:
     """Size of the turn that holds ``offset``, when ``rest`` tokens are cut into falling powers of two."""
     for bit in reversed(range(rest.bit_length())):
@@ -106,6 +119,26 @@ def _turn_size(rest: int, offset: int) -> int:
     raise ValueError("offset beyond the rest")
 
 
+def _cut_queues(docs: DataFrame, shared, version: str, end_id: int, quantum: int, with_ids: bool, path: str) -> None:
+    """Tokenize all documents, queue them by source and write the pieces that turns cut them into to ``path``."""
+    queued = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), "text")
+                    .mapInArrow(_queued(shared, version, end_id), _ddl(_QUEUED)), "queued-tokens")
+
+    # Where each task's share of a queue begins; a row per source and task.
+    shares = queued.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n"))
+    queue = Window.partitionBy("source")
+    shares = shares.select(
+        F.col("source").alias("queue"), F.col("task").alias("part"), F.sum("n").over(queue).alias("total"),
+        (F.sum("n").over(queue.orderBy("task").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before"))
+    placed = queued.join(shares, F.equal_null("source", "queue") & (F.col("task") == F.col("part")))
+    pieces = placed.select("doc_id", "source", (F.col("place") + F.col("before")).alias("place"), "doc_tokens", "ids",
+                           "total").mapInArrow(_cut(quantum, with_ids), _ddl(_CUT))
+
+    tokens = queued.agg(F.coalesce(F.sum("doc_tokens"), F.lit(0))).first()[0]
+    spans = int(np.sqrt(tokens / quantum)) + 1
+    pieces.withColumn("span", F.floor(F.col("due") * spans)).write.parquet(path)
+
+
 def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, quantum: int = 128, end_id: int = 0,
          with_ids: bool = True) -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens, each close to the sources' shares.
@@ -121,24 +154,12 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, quantum: int
         raise ValueError("quantum must be a power of two that divides window")
     source = read_tokenizer(tokenizer_file)
     shared = docs.sparkSession.sparkContext.broadcast(source)
-    queued = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), "text")
-                    .mapInArrow(_queued(shared, digest(source), end_id), _ddl(_QUEUED)), "queued-tokens")
-
-    # Where each task's share of a queue begins; a row per source and task.
-    shares = queued.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n"))
-    queue = Window.partitionBy("source")
-    shares = shares.select(
-        F.col("source").alias("queue"), F.col("task").alias("part"), F.sum("n").over(queue).alias("total"),
-        (F.sum("n").over(queue.orderBy("task").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before"))
-    placed = queued.join(shares, F.equal_null("source", "queue") & (F.col("task") == F.col("part")))
-    pieces = placed.select("doc_id", "source", (F.col("place") + F.col("before")).alias("place"), "doc_tokens", "ids",
-                           "total").mapInArrow(_cut(quantum, with_ids), _ddl(_CUT))
+    spark, cut = docs.sparkSession, new_work_dir(docs.sparkSession, "cut-pieces")
+    with passing_work_dirs(spark):
+        _cut_queues(docs, shared, digest(source), end_id, quantum, with_ids, cut)
+    pieces = spark.read.schema(f"{_ddl(_CUT)}, span long").parquet(cut)
 
     # Positions: running sums within spans of the schedule, after the spans before them.
-    tokens = queued.agg(F.coalesce(F.sum("doc_tokens"), F.lit(0))).first()[0]
-    spans = int(np.sqrt(tokens / quantum)) + 1
-    pieces = pieces.withColumn("span", F.floor(F.col("due") * spans))
-    pieces = stored(pieces, "cut-pieces")
     before = pieces.groupBy("size", "span").agg(F.sum("length").alias("n"))
     order = Window.orderBy(F.desc("size"), "span").rowsBetween(Window.unboundedPreceding, 0)
     before = before.select("size", "span", (F.sum("n").over(order) - F.col("n")).alias("before"))
@@ -148,7 +169,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, quantum: int
     out = (pieces.withColumn("inside", F.sum("length").over(inside)).join(before, ["size", "span"])
            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
                    F.floor(at / window).alias("sequence_id"), (at % window).alias("offset"), "source", "ids"))
-    return out if with_ids else out.drop("ids")
+    return out.mapInArrow(_widened, out.schema) if with_ids else out.drop("ids")
 
 
 def packed_documents(spark, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

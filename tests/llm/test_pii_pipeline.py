@@ -1,3 +1,4 @@
+import os
 import re
 
 import numpy as np
@@ -5,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerwise.llm.pii import KINDS, document_personal_data, find_personal_data, find_spans, sanitise
+from ledgerwise.session import work_root
 
 # Addresses and numbers here are made up for the test.
 
@@ -113,3 +115,12 @@ def test_stages_on_odd_documents(spark, tiny_dir, name, stage):
         assert found.columns == docs.columns
         assert all(r["kept"] == "0" and r["a.b"] == "2" for r in found.collect())
     assert stage(spark, docs.limit(0), tiny_dir).collect() == []
+
+
+def test_stages_leave_only_the_tables_they_still_need(spark, tiny_dir):
+    root, docs = work_root(spark), spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    for stage, needed in ((corpus_pipeline.drop_near_copies, {"shingle-summaries", "shingle-groups"}),
+                          (corpus_pipeline.pack_sequences, {"cut-pieces"})):
+        before = set(os.listdir(root))
+        assert stage(spark, docs, tiny_dir).count() > 0
+        assert {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before} == needed
