@@ -6,9 +6,10 @@ documents each shingle is a token.  Similar documents form groups of bounded siz
 most widely shared document, its *hub*, among those it has tokens in common with.
 
 Groups are first searched inside, their hub included, and what is linked becomes one component.
-For each group the join then keeps the union of its members' tokens, without the tokens whose
-holders are all in one component.  A document is a query against every group that shares such a
-token with another component, and no other.  In a group pair that is opened, the union of shingles
+Documents that still share a token with another component are then looked at by single shingles,
+the rarest ones only: a changed copy has more shingles of its own than a link allows, where whole
+cells still agree with many others.  A document is a query against every group that shares such a
+shingle with another component, and no other.  In a group pair that is opened, the union of shingles
 bounds a query's overlap once more, and only queries above the bound are compared with members.
 No pair at or above the threshold is lost, except between documents connected already.
 """
@@ -178,6 +179,18 @@ def _sets(words: int):
     return run
 
 
+def _single_shingles(percent: int):
+    """The shingles of each set, with the number of them that it shares with any partner at least."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.frombuffer(x, dtype=np.int64) for x in batch.column("shingles").to_pylist()]
+            tokens = pa.array(np.concatenate(held)) if held else pa.array([], pa.int64())
+            yield pa.RecordBatch.from_arrays([
+                batch.column("key"), pa.array([-(-len(x) * percent // 100) for x in held], pa.int32()),
+                pa.ListArray.from_arrays(_offsets(held), tokens)], ["key", "shared", "tokens"])
+    return run
+
+
 def linked_in_group(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of sets at or above the threshold; opens ``right`` only for sets of ``left``
     whose overlap with its union can still reach it."""
@@ -221,20 +234,26 @@ def _search(percent: int):
     return run
 
 
-def _shared_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _rarest(tokens: DataFrame, name: str) -> DataFrame:
     """``token, key, weight``: the rarest tokens of each set, as many as any partner must have one of.
 
+    ``tokens`` has ``key, shared, tokens``; ``shared`` is how many of them a partner has at least.
     ``weight`` adds up how many sets hold each of the set's tokens."""
-    tokens = docs.select("text").mapInArrow(_cells(words, percent), "key long, shared int, tokens array<long>")
     tokens = tokens.select(F.explode("tokens").alias("token"), "key", "shared")
     tokens = tokens.repartition("token").sortWithinPartitions("token", "key").mapInArrow(
         _repeated, "token long, key long, shared int")
-    tokens = stored(tokens, "repeated-tokens")
+    tokens = stored(tokens, f"repeated-{name}")
     tokens = lookup(tokens, tokens.groupBy("token").agg(F.count("*").alias("n")), ["token"])
     own = Window.partitionBy("key")
     frequent = F.row_number().over(Window.partitionBy("key", "shared").orderBy(F.desc("n"), "token"))
     tokens = tokens.repartition("key").select("token", "key", "shared", F.sum("n").over(own).alias("weight"), frequent.alias("place"))
-    return stored(tokens.where("place >= shared").select("token", "key", "weight"), "shared-tokens")
+    return stored(tokens.where("place >= shared").select("token", "key", "weight"), f"shared-{name}")
+
+
+def _shared_tokens(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``token, key, weight``: the rarest cells of each document."""
+    return _rarest(docs.select("text").mapInArrow(
+        _cells(words, percent), "key long, shared int, tokens array<long>"), "tokens")
 
 
 def _hub_groups(tokens: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -246,18 +265,33 @@ def _hub_groups(tokens: DataFrame, sizes: DataFrame) -> DataFrame:
     return stored(lookup(hubs, parts, ["hub"]).select("key", own.alias("own"), "hub"), "hub-groups")
 
 
+def _between_components(tokens: DataFrame, name: str) -> DataFrame:
+    """The rows of tokens that several components hold, with ``main``, the one that holds most.
+
+    ``tokens`` has ``token, key, own, component``."""
+    main = tokens.groupBy("token", "component").agg(F.count("*").alias("n")).groupBy("token").agg(
+        F.count("*").alias("components"), F.max(F.struct("n", "component"))["component"].alias("main"))
+    return stored(lookup(tokens, main.where("components > 1"), ["token"]), name)
+
+
+def _merged_tokens(tokens: DataFrame) -> DataFrame:
+    """``tokens`` with one token in place of all those that are held in the same groups and components:
+    the shingles that a text's changed copies have in common lead each copy to the same groups."""
+    held = tokens.groupBy("token", "own").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    alike = held.groupBy("token").agg(F.bit_xor(F.xxhash64("own", "low", "high")).alias("alike"))
+    return lookup(tokens, alike, ["token"]).select(F.col("alike").alias("token"), "key", "own", "component").distinct()
+
+
 def _openings(tokens: DataFrame) -> DataFrame:
     """``key, own, a, b``: the pairs of groups in which a set meets others of its tokens' holders.
 
-    ``tokens`` has ``token, key, own, component``.  Most holders of a common token are in one
+    ``tokens`` has ``token, key, own, component, main``.  Most holders of a common token are in one
     component; they meet only the groups of the others, so their number is not multiplied by itself."""
-    main = tokens.groupBy("token", "component").agg(F.count("*").alias("n")).groupBy("token").agg(
-        F.count("*").alias("components"), F.max(F.struct("n", "component"))["component"].alias("main"))
-    tokens = stored(lookup(tokens, main.where("components > 1"), ["token"]), "open-tokens")
-    groups = tokens.select("token", F.col("own").alias("with"), F.col("component").alias("other"), "main").distinct()
-    apart = "own <> with AND component <> other"
-    met = (tokens.where("component <> main").join(groups.drop("main"), "token").where(apart)).unionByName(
-        tokens.where("component = main").join(groups.where("other <> main").drop("main"), "token").where(apart))
+    groups = tokens.groupBy("token", F.col("own").alias("with")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.first("main").alias("most"))
+    apart = "own <> with AND (component <> low OR component <> high)"
+    met = (tokens.where("component <> main").join(groups.drop("most"), "token").where(apart)).unionByName(
+        tokens.where("component = main").join(groups.where("low <> most OR high <> most").drop("most"), "token").where(apart))
     return met.select("key", "own", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b")).distinct()
 
 
@@ -295,7 +329,11 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         links = stored(search(inside.select("key", "own", F.col("own").alias("a"), F.col("own").alias("b"))), "group-links")
         found = components(links, "group-components").withColumnRenamed("node", "key")
         members = groups.select("key", "own").join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
-        between = search(stored(_openings(tokens.select("token", "key").join(members, "key")), "opened-groups"))
+        apart = _between_components(tokens.select("token", "key").join(members, "key"), "open-tokens").select("key").distinct()
+        shingles = _rarest(sets.join(apart, "key", "left_semi").mapInArrow(
+            _single_shingles(percent), "key long, shared int, tokens array<long>"), "shingles")
+        shingles = _between_components(_merged_tokens(shingles.select("token", "key").join(members, "key")), "open-shingles")
+        between = search(stored(_openings(shingles), "opened-groups"))
         components(links.unionByName(between), "shingle-components").write.parquet(result)
     found = spark.read.schema("node long, component long").parquet(result)
 

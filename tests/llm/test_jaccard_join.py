@@ -83,3 +83,20 @@ def test_many_changed_copies_in_parts_of_a_group(spark, monkeypatch):
     docs = docs[1:]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     assert sorted(map(tuple, jaccard_components(frame, 5, 80).collect())) == brute_force(docs, 5, 80)
+
+
+def test_changed_copies_too_far_apart_open_no_groups(spark, monkeypatch):
+    """Copies that agree on many cells, yet each with more shingles of its own than a link allows."""
+    opened, openings = [], jaccard_join._openings
+    monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", 1500)
+    monkeypatch.setattr(jaccard_join, "_openings", lambda tokens: opened.append(openings(tokens).count()) or openings(tokens))
+    base = [f"w{at}" for at in range(150)]
+    docs = []
+    for i in range(120):
+        words = list(base)
+        for at in range(i % 15, 150, 20):  # 7 or 8 words, each in 5 shingles
+            words[at] = f"x{i}-{at}"
+        docs.append((i, " ".join(words)))
+    got = jaccard_components(spark.createDataFrame(docs, "doc_id long, text string"), 5, 80).collect()
+    assert sorted(map(tuple, got)) == brute_force(docs, 5, 80)
+    assert opened == [0]
