@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from ledgerwise.llm.components import stored
 from ledgerwise.llm.settings import tokenizer_path
-from ledgerwise.llm.tokens import SPACED, PieceCache, byte_level_encoder, digest, in_batches, load, read_tokenizer, text_rows
+from ledgerwise.llm.tokens import (
+    LATIN, SPACED, PieceCache, byte_level_encoder, digest, in_batches, load, read_tokenizer, text_rows)
 from ledgerwise.session import new_work_dir, passing_work_dirs
 
 _QUEUED = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("task", pa.int64()), ("place", pa.int64()),
@@ -38,6 +39,13 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {_SQL[f.type]}" for f in schema)
 
 
+def encoded(text: str, cache: PieceCache) -> list:
+    """What the cache's encoder gives for a whole text, in parts.
+
+    It is quicker on a whole Latin text than looking up the pieces; other texts go by pieces."""
+    return cache.encode([text]) if LATIN.fullmatch(text) else cache.of(SPACED.findall(text))
+
+
 def _queued(shared, version: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task, held = load(shared.value), TaskContext.get().partitionId(), {}
@@ -52,7 +60,7 @@ def _queued(shared, version: str, end_id: int):
 
         def rows():
             for doc_id, source, text in text_rows(batches):
-                ids = b"".join(cache.of(SPACED.findall(text or ""))) + end
+                ids = b"".join(encoded(text or "", cache)) + end
                 place = held.get(source, 0)
                 held[source] = place + len(ids) // width
                 yield doc_id, source, task, place, len(ids) // width, ids

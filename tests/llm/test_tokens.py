@@ -5,10 +5,10 @@ import numpy as np
 import pytest
 
 from ledgerwise.llm.bpe import encode_documents
-from ledgerwise.llm.packing import pack
+from ledgerwise.llm.packing import encoded, pack
 from ledgerwise.llm.settings import tokenizer_path
 from ledgerwise.llm.token_counts import count_tokens, single_spaces
-from ledgerwise.llm.tokens import load, read_tokenizer
+from ledgerwise.llm.tokens import PieceCache, load, read_tokenizer
 
 WORD, BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -85,3 +85,11 @@ def test_empty_tables(spark, tmp_path):
     assert encode_documents(none, tokenizer_path(WORD)).count() == 0
     assert count_tokens(none, tokenizer_path(WORD), os.path.join(tmp_path, "c")).count() == 0
     assert pack(none, tokenizer_path(BYTE)).count() == 0
+
+
+def test_packing_encodes_latin_texts_whole():
+    asked = []
+    cache = PieceCache(lambda texts: asked.append(sorted(texts)) or [len(x) for x in texts])
+    assert encoded("Some  words,\nand é", cache) == [18]
+    assert sum(encoded("слово and слово", cache)) == 15
+    assert asked == [["Some  words,\nand é"], [" and", " слово", "слово"]]
