@@ -21,6 +21,10 @@ from ledgerwise.llm.tokens import VISIBLE, PieceCache, Remembered, digest, in_ba
 
 #: Bytes that remembered fragments may take, and as much again for words.
 FRAGMENT_BYTES = 32 << 20
+#: Symbols of a fragment up to which all its pairs are looked through for each merge.
+SHORT = 64
+#: Rank of a pair that is never merged.
+NEVER = 1 << 62
 #: Pieces whose words and lower case are the same for Python and the tokenizers library.
 PLAIN = re.compile(r"[!-~À-ÖØ-öø-įĲ-ſ]*")
 PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-zß-öø-ſ0-9]+")
@@ -71,6 +75,27 @@ class FragmentEncoder:
         the leftmost first where it repeats."""
         if (found := self.known.get(fragment)) is not None:
             return found
+        parts = self.merged_short(fragment) if len(fragment) <= SHORT else self.merged_long(fragment)
+        self.known.make_room(1, len(fragment))
+        self.known[fragment] = parts
+        return parts
+
+    def merged_short(self, fragment: tuple[str, ...]) -> list[str]:
+        """Looks through all pairs for each merge, which is quicker while they are few."""
+        parts, rank_of = list(fragment), self.ranks.get
+        ranks = [rank_of(pair, NEVER) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) != NEVER:
+            at = ranks.index(least)
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), NEVER)
+            if at < len(ranks):
+                ranks[at] = rank_of((parts[at], parts[at + 1]), NEVER)
+        return parts
+
+    def merged_long(self, fragment: tuple[str, ...]) -> list[str]:
+        """Keeps the pairs in a heap, so that the time grows little faster than the fragment."""
         parts, ranks, end = list(fragment), self.ranks, len(fragment)
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
         due = [(ranks[pair], at) for at, pair in enumerate(zip(parts, parts[1:])) if pair in ranks]
@@ -87,10 +112,7 @@ class FragmentEncoder:
             for left in (before[at], at):
                 if left >= 0 and after[left] < end and (rank := ranks.get((parts[left], parts[after[left]]))) is not None:
                     heappush(due, (rank, left))
-        parts = [part for part in parts if part]
-        self.known.make_room(1, end)
-        self.known[fragment] = parts
-        return parts
+        return [part for part in parts if part]
 
     def tokens(self, piece: str) -> tuple[list[int], list[str]]:
         ids, tokens = [], []

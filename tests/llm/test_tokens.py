@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
-from ledgerwise.llm.bpe import encode_documents
+from ledgerwise.llm.bpe import FragmentEncoder, encode_documents
 from ledgerwise.llm.packing import encoded, pack
 from ledgerwise.llm.settings import tokenizer_path
 from ledgerwise.llm.token_counts import count_tokens, single_spaces
@@ -93,3 +93,10 @@ def test_packing_encodes_latin_texts_whole():
     assert encoded("Some  words,\nand é", cache) == [18]
     assert sum(encoded("слово and слово", cache)) == 15
     assert asked == [["Some  words,\nand é"], [" and", " слово", "слово"]]
+
+
+def test_short_and_long_fragments_merge_alike():
+    encoder, rng = FragmentEncoder(read_tokenizer(tokenizer_path(WORD))), np.random.default_rng(2)
+    fragments = [tuple(rng.choice(list("aehnotirs"), n)) for n in range(1, 65) for _ in range(5)] + [("a",) * 63]
+    for fragment in fragments:
+        assert encoder.merged_short(fragment) == encoder.merged_long(fragment)
