@@ -32,6 +32,7 @@ LINE_FIELDS = [StructField("line_id", LongType()), StructField("batch_no", LongT
                StructField("date", StringType()), StructField("desc", StringType()),
                StructField("amount", DoubleType())]
 ACCOUNT = [StructField("account_id", LongType())]
+DEBIT_ROW = ["tx_id", "account_id", "ts", "amount", "batch_no", "arrived_at"]
 
 
 def _work(spark, work_dir, name):
@@ -46,8 +47,8 @@ def _feed(spark, data_dir, work) -> BatchReplay:
     return BatchReplay(read_table(spark, data_dir, "tx_feed_lines"), "batch_no", os.path.join(work, "replay"))
 
 
-def _bank(spark, data_dir, work) -> BatchReplay:
-    return BatchReplay(read_table(spark, data_dir, "bank_tx"), "batch_no", os.path.join(work, "replay"))
+def _bank(spark, data_dir, work, columns=("*",)) -> BatchReplay:
+    return BatchReplay(read_table(spark, data_dir, "bank_tx").select(*columns), "batch_no", os.path.join(work, "replay"))
 
 
 def _first_debits(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
@@ -201,14 +202,12 @@ def window_new_alerts_stream(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def _bank_alert_job(spark, data_dir, work, handler):
-    replay = _bank(spark, data_dir, work)
+    replay = _bank(spark, data_dir, work, DEBIT_ROW)
+    first = BatchTable(spark, os.path.join(work, "debits"), "trigger")
 
     def on_batch(df, epoch_id):
-        df = df.persist()
-        try:
-            handler(df, batches_in(df))
-        finally:
-            df.unpersist()
+        debits = first.stored(df, epoch_id)
+        handler(debits, batches_in(debits))
 
     replay.run(lambda: _first_debits(replay.stream()).writeStream.foreachBatch(on_batch)
                .option("checkpointLocation", _checkpoint(work)).start())

@@ -21,9 +21,9 @@ the partitions present are exactly the processed batches.
 Scale notes: per-batch partial counts and sums are ``groupBy`` aggregates combined
 map-side, so a hot account costs one row per task before the shuffle.  Alerts join the
 batch's debits to the stats of their key through slices of each key, so that a hot account's
-debits spread over many tasks (adaptive execution is off inside a stateful stream).  These joins
-shuffle both sides, since broadcasting would gather every account's stats in the driver at every
-batch; bank-wide stats are a few rows and are broadcast.  State holds one row per key (running means), the
+debits spread over many tasks.  These joins shuffle both sides, since broadcasting would gather
+every account's stats in the driver at every batch; bank-wide stats are a few rows and are
+broadcast.  Window re-tests store their stats first and leave busy accounts to adaptive execution.  State holds one row per key (running means), the
 last ``window`` batches' partials per key (window means), or the last ``window``
 batches' debits (window re-tests), never the whole history.  Within-batch ordering for
 :class:`PriorAlerts` is split into time buckets so one account never lands in one task.
@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ..functions.money import exact, exceeds_exact_mean, exceeds_mean, pct_of_exact_mean, pct_of_mean
+from ..operators.joins import lookup
 from .state import BatchTable, Progress
 
 FACTOR = 1.33
@@ -67,10 +68,13 @@ class _Handler:
 
     def previous_state(self, batch) -> DataFrame:
         """The state snapshot of the last processed batch before ``batch`` (may be empty)."""
+        return self.state_of(self.progress.previous(batch))
+
+    def state_of(self, batch) -> DataFrame:
+        """The state that was stored with a processed batch (empty for None)."""
         schema = self.state_schema()
-        prev = self.progress.previous(batch)
         kinded = StructType([StructField("kind", StringType())] + schema.fields)
-        rows = self.out.read_batch(prev, kinded)
+        rows = self.out.read_batch(batch, kinded)
         return rows.where(F.col("kind") == "state").select(*schema.fieldNames())
 
     def __call__(self, debits: DataFrame, batches: list, extra: DataFrame | None = None) -> None:
@@ -92,15 +96,14 @@ class _Handler:
     def process(self, debits: DataFrame, batch) -> list[DataFrame]:
         raise NotImplementedError
 
-    def with_mean_of_key(self, debits: DataFrame, stats: DataFrame, period: str = "batch_no",
-                         values: tuple[str, ...] = ("mean",)) -> DataFrame:
-        """``debits`` with the ``values`` of their key and ``period``, from ``stats`` with one row for each."""
-        means = stats.select(*self.keys, period, *values)
+    def with_mean_of_key(self, debits: DataFrame, stats: DataFrame) -> DataFrame:
+        """``debits`` with the ``mean`` of their key and batch, from ``stats`` with one row for each."""
+        means = stats.select(*self.keys, "batch_no", "mean")
         if not self.keys:
-            return debits.join(F.broadcast(means), period)
+            return debits.join(F.broadcast(means), "batch_no")
         sliced = debits.withColumn("_slice", F.pmod(F.xxhash64(*self.row_cols), F.lit(SLICES)))
         slices = sliced.select(*self.keys, "_slice").distinct()
-        return sliced.hint("merge").join(means.hint("merge").join(slices, self.keys), [*self.keys, "_slice", period])
+        return sliced.hint("merge").join(means.hint("merge").join(slices, self.keys), [*self.keys, "_slice", "batch_no"])
 
     def rows(self, kind: str) -> DataFrame | None:
         df = self.out.read()
@@ -175,14 +178,16 @@ class WindowNewAlerts(_Handler):
 class WindowAllAlerts(_Handler):
     """At every window end e, test every debit of batches ``e-window+1 .. e`` against
     that window's mean, of its key or of all debits.  Window ends skipped by missing batch
-    numbers are evaluated when the next batch arrives, or by :meth:`finish`.  State: the
-    debits of the last ``window`` batches.  Means are compared as exact decimals."""
+    numbers are evaluated when the next batch arrives, or by :meth:`finish`.  State: each
+    batch stores its own debits once, and a window reads those of its batches.  Means are
+    compared as exact decimals."""
 
     def __init__(self, spark, root, row_fields: list[StructField], window=3, factor=FACTOR, keys: tuple[str, ...] = ()):
         super().__init__(spark, root, list(keys), [], factor)
         self.window = window
         self.row_schema = StructType(row_fields)
         self.row_cols = self.row_schema.fieldNames()
+        self.sums = BatchTable(spark, os.path.join(root, "sums"), PART)
 
     def state_schema(self) -> StructType:
         return self.row_schema
@@ -190,19 +195,23 @@ class WindowAllAlerts(_Handler):
     def process(self, debits: DataFrame, batch) -> list[DataFrame]:
         prev_batch = self.progress.previous(batch)
         first_end = batch if prev_batch is None else prev_batch + 1
-        rows = self.previous_state(batch).unionByName(debits.select(*self.row_cols))
+        own = rows = debits.select(*self.row_cols)
+        for b in self.progress.done:
+            if first_end - self.window < b < batch:
+                rows = rows.unionByName(self.state_of(b).where(F.col("batch_no") == F.lit(b)))
         lo = F.greatest(F.col("batch_no"), F.lit(first_end)).cast("bigint")
         hi = F.least(F.col("batch_no") + self.window - 1, F.lit(batch)).cast("bigint")
         in_windows = rows.where(lo <= hi).withColumn("window_end", F.explode(F.sequence(lo, hi)))
         stats = in_windows.groupBy(*self.keys, "window_end").agg(
             F.count(F.lit(1)).alias("n"), F.sum(exact("amount")).alias("exact_total"))
+        stats = self.sums.stored(stats, batch)
         percent = round(self.factor * 100)
-        flagged = (self.with_mean_of_key(in_windows, stats, "window_end", ("n", "exact_total"))
+        periods = [*self.keys, "window_end"]
+        flagged = ((lookup(in_windows, stats, periods) if self.keys else in_windows.join(F.broadcast(stats), periods))
                    .where(exceeds_exact_mean("amount", "exact_total", "n", percent))
                    .select("window_end", *self.row_cols, pct_of_exact_mean("amount", "exact_total", "n").alias("pct")))
-        kept = rows.where(F.col("batch_no") >= F.lit(batch - self.window + 1))
         stats = _with_mean(stats.select(*self.keys, "window_end", "n", F.col("exact_total").cast("double").alias("total")))
-        return [_tag(flagged, "alert"), _tag(stats, "stats"), _tag(kept, "state")]
+        return [_tag(flagged, "alert"), _tag(stats, "stats"), _tag(own, "state")]
 
     def finish(self, last_batch) -> None:
         """Evaluate the windows up to ``last_batch`` if the feed ended without debits."""

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 STAGE_KEY = "replay_batch"
-#: Rows of the replayed table for each partition of a stream's state.
-STATE_ROWS = 500_000
+#: Rows of the replayed table for each partition of a stream's state.  Every batch opens and
+#: commits all of them, so each should get enough of a batch's rows to be worth it.
+STATE_ROWS = 2_500_000
 
 
 def is_written(folder: str) -> bool:
@@ -88,7 +89,8 @@ class BatchReplay:
         the number of state-store partitions of stateful steps) is ``state_partitions``,
         by default one for every ``STATE_ROWS`` rows of the table; the caller's session is
         left unchanged, and a restarted query keeps the count its checkpoint recorded.
-        State is kept in RocksDB, which spills to disk.
+        State is kept in RocksDB, which spills to disk; a batch saves what it changed, not
+        all that is remembered.
         """
         session = self.spark.newSession()
         if state_partitions is None:
@@ -97,6 +99,8 @@ class BatchReplay:
             state_partitions = staged.count() // STATE_ROWS + 4
         session.conf.set("spark.sql.streaming.stateStore.providerClass",
                          "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
         session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
         return session.readStream.schema(self.schema).parquet(os.path.join(self.landing_dir, "*")).select(*self.columns)
 

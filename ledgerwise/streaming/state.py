@@ -35,6 +35,16 @@ class BatchTable:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(self.part_col).parquet(self.path))
 
+    def stored(self, df: DataFrame, value) -> DataFrame:
+        """``df`` written as the partition ``value`` and read back.
+
+        What a stream's batch computed is then a table of the caller's session: it is computed
+        once, and adaptive execution, which is off inside a stateful stream, fits the number
+        of tasks that go over it to its size.
+        """
+        self.write(df, value)
+        return self.read_batch(value, df.schema)
+
     def write_batches(self, df: DataFrame, values: list) -> None:
         """Write ``df`` whose partition values are ``values`` (direct when only one)."""
         if len(values) == 1:
@@ -102,4 +112,4 @@ class Progress:
 
 def batches_in(df: DataFrame, col: str = "batch_no") -> list:
     """Distinct batch numbers of a micro-batch, ascending (normally exactly one)."""
-    return [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
+    return sorted(r[0] for r in df.select(col).distinct().collect())

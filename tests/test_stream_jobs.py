@@ -139,3 +139,18 @@ def test_account_alerts_gather_no_stats_in_the_driver(spark, tmp_path, kind):
     handler = getattr(alerts, kind)(spark, str(tmp_path), ["account_id"], jobs.ACCOUNT, ["account_id", "tx_id", "batch_no", "amount"])
     for part in handler.process(debits, 0):
         assert "Broadcast" not in part._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_window_review_stores_each_debit_once(spark, tmp_path):
+    """Made-up debits of four batches, each in up to three windows; batch 2 brings none."""
+    from pyspark.sql.types import DoubleType, LongType, StructField
+    from ledgerwise.streaming.alerts import WindowAllAlerts
+
+    fields = [StructField(c, LongType()) for c in ("account_id", "tx_id", "batch_no")] + [StructField("amount", DoubleType())]
+    rows = spark.createDataFrame([(7, 1, 0, -10.0), (7, 2, 1, -40.0), (7, 3, 3, -10.0), (7, 4, 4, -10.0)],
+                                 "account_id long, tx_id long, batch_no long, amount double")
+    alerts = WindowAllAlerts(spark, str(tmp_path), fields, window=3, keys=("account_id",))
+    for b in (0, 1, 3, 4):
+        alerts(rows.where(F.col("batch_no") == b), [b])
+    assert sorted(r.tx_id for r in alerts.rows("state").collect()) == [1, 2, 3, 4]
+    assert sorted((r.window_end, r.tx_id, r.pct) for r in alerts.result().collect()) == [(w, 2, 160) for w in (1, 2, 3)]
