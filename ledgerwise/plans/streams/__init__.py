@@ -144,11 +144,12 @@ def stream_running_stats(spark: SparkSession, data_dir: str, work_dir: str | Non
 def _line_alert_job(spark, data_dir, work, handler_factory, stop_after=None):
     replay = _feed(spark, data_dir, work)
     handler = handler_factory(os.path.join(work, "state"))
+    parsed = BatchTable(spark, os.path.join(work, "debits"), "trigger")
 
     def on_batch(df, epoch_id):
         rejected = rejected_tx_lines(df, keep=("line_id", "batch_no"))
         quarantine = rejected.select(F.lit("quarantine").alias("kind"), *rejected.columns)
-        handler(parse_tx_lines(df).where(F.col("amount") < 0), batches_in(df), extra=quarantine)
+        handler(parsed.stored(parse_tx_lines(df).where(F.col("amount") < 0), epoch_id), batches_in(df), extra=quarantine)
 
     replay.run(lambda: replay.stream().writeStream.foreachBatch(on_batch)
                .option("checkpointLocation", _checkpoint(work)).start(), stop_after=stop_after)
