@@ -9,6 +9,7 @@ Every job returns the final content of its sink once the replay has finished.
 from __future__ import annotations
 
 import os
+from math import gcd
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -251,24 +252,32 @@ def account_prior_alerts_stream(spark: SparkSession, data_dir: str, work_dir: st
     return _bank_alert_job(spark, data_dir, work, handler).result().select(*cols, "prior_n", "prior_mean")
 
 
+def _micros(spark, interval: str) -> int:
+    """Microseconds of a fixed interval such as '10 seconds'."""
+    return spark.sql(f"SELECT unix_micros(timestamp_micros(0) + INTERVAL '{interval}')").first()[0]
+
+
 def _window_stats(spark, data_dir, work, keys, length, slide, copies_within) -> DataFrame:
     """``keys, window_start, window_end, n, total, mean`` of debits in sliding event-time windows.
 
-    Each batch adds its own count and sum for every window it touches, and a window's result
-    is their sum.  So a debit counts however late it arrives, a row dated far ahead makes no
+    Each batch adds its own count and sum for every pane it touches, the longest spans of time
+    that no window's border cuts, and a window's result is the sum over its panes.  So a debit counts however late it arrives, a row dated far ahead makes no
     other row too late, and no open windows are held in memory.  A batch that runs again
     replaces what it added.
     """
-    replay = _bank(spark, data_dir, work)
-    added = BatchTable(spark, os.path.join(work, "windows"), "trigger")
+    replay = _bank(spark, data_dir, work, DEBIT_ROW)
+    added = BatchTable(spark, os.path.join(work, "panes"), "trigger")
+    pane = f"{gcd(_micros(spark, length), _micros(spark, slide))} microseconds"
 
     def add(debits, epoch_id):
-        added.write(debits.groupBy(*keys, F.window("ts", length, slide).alias("w"))
+        added.write(debits.groupBy(*keys, F.window("ts", pane).start.alias("pane"))
                     .agg(F.count(F.lit(1)).alias("n"), F.sum(exact("amount")).alias("total")), epoch_id)
 
     replay.run(lambda: _first_debits(replay.stream(), copies_within).writeStream.foreachBatch(add)
                .option("checkpointLocation", _checkpoint(work)).start())
-    windows = added.read().groupBy(*keys, "w").agg(F.sum("n").alias("n"), F.sum("total").cast("double").alias("total"))
+    panes = added.read().groupBy(*keys, "pane").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    windows = panes.groupBy(*keys, F.window("pane", length, slide).alias("w")).agg(
+        F.sum("n").alias("n"), F.sum("total").cast("double").alias("total"))
     return windows.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "total",
                           (F.col("total") / F.col("n")).alias("mean"))
 

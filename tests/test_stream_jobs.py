@@ -154,3 +154,15 @@ def test_a_window_review_stores_each_debit_once(spark, tmp_path):
         alerts(rows.where(F.col("batch_no") == b), [b])
     assert sorted(r.tx_id for r in alerts.rows("state").collect()) == [1, 2, 3, 4]
     assert sorted((r.window_end, r.tx_id, r.pct) for r in alerts.result().collect()) == [(w, 2, 160) for w in (1, 2, 3)]
+
+
+def test_overlapping_windows_store_a_debit_once(spark, tmp_path):
+    """A made-up debit is stored for its pane, however many windows hold it; windows need not be
+    whole multiples of their slide."""
+    spark.sql("SELECT 1L tx_id, 7L account_id, timestamp '2024-01-01 00:00:05' ts, '2024-01-01' date, 'x' desc, -4.0D amount, "
+              "0L batch_no, timestamp '2024-01-02' arrived_at").write.parquet(str(tmp_path / "bank_tx.parquet"))
+    for length, slide, windows in (("10 seconds", "2 seconds", 5), ("5 seconds", "2 seconds", 2)):
+        work = str(tmp_path / f"work-{windows}")
+        found = jobs.stream_window_stats(spark, str(tmp_path), work, length, slide).collect()
+        assert [(r.n, r.total) for r in found] == [(1, -4.0)] * windows
+        assert spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/panes").count() == 1
