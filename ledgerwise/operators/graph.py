@@ -11,7 +11,9 @@ Scale notes
 * PageRank first collapses parallel edges into one weighted edge per (src, dst) and
   keeps that edge table persisted, in blocks by sender with busy senders split.  The rank
   vector (one row per vertex) is broadcast when its counted size allows and otherwise
-  dealt to the blocks, so the edge table is never shuffled inside the loop.
+  dealt to the blocks, so the edge table is never shuffled inside the loop.  Edges to one
+  account lie together while ranks are broadcast, so that a task adds up what an account
+  receives and a round shuffles about one row per account, not one per edge.
   Each round's ranks are checkpointed into the shared checkpoint folder, which cuts
   lineage and lets a lost executor recompute one round instead of the whole history.
 """
@@ -131,7 +133,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
     weighted, senders = sender_blocks(edges, block_edges)
-    weighted = stored_by_size(weighted)
+    weighted = stored_by_size(weighted, "dst")
     small = vertices.count() <= broadcast_max_rows
     if not small:
         weighted = weighted.repartition(weighted.count() // block_edges + 1, "src", "block")

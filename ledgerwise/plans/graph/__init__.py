@@ -10,7 +10,7 @@ from ...operators import sets as S
 from ...operators.rings import three_account_rings
 from ...operators.udfs import fold_aggregate as fold
 from ...session import new_work_dir
-from ...sources.tables import read_table
+from ...sources.tables import read_table, stored_by_size
 
 MIN_AMOUNT = 100.0
 
@@ -73,12 +73,14 @@ def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_graph_report(spark: SparkSession, data_dir: str, min_amount: float = MIN_AMOUNT) -> DataFrame:
     """Top five accounts by in-, out- and total degree and PageRank, for all transfers and
-    for transfers over ``min_amount`` (same vertices)."""
-    edges = G.edges_of(_transfers(spark, data_dir))
-    vertices = G.vertices_of(edges)
+    for transfers over ``min_amount`` (same vertices).
+
+    The graph and each graph's rankings are stored, since every measure reads them again."""
+    edges = stored_by_size(G.edges_of(_transfers(spark, data_dir)))
+    vertices = stored_by_size(G.vertices_of(edges))
     parts = []
     for graph, kept in (("all", edges), ("over_100", edges.where(F.col("amount") > min_amount))):
-        table = G.graph_rankings(vertices, kept)
+        table = stored_by_size(G.graph_rankings(vertices, kept))
         for measure, col in (("in", "in_degree"), ("out", "out_degree"), ("degree", "degree"),
                              ("pagerank", "rank")):
             top = G.top_k(table.select("account_id", F.col(col).cast("double").alias("value")), "value", 5)

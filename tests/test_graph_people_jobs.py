@@ -133,6 +133,16 @@ def test_every_section_of_the_transfer_graph_report(spark, tiny_dir):
             assert value == pytest.approx(ranks[account], rel=1e-3) == pytest.approx(best, rel=2e-3)
 
 
+def test_measures_of_the_graph_report_read_stored_rankings(spark, tiny_dir, monkeypatch):
+    """Equal ranks stand in for real ones; no measure may count degrees or rank accounts again."""
+    from ledgerwise.operators import graph
+    from pyspark.sql.functions import lit
+
+    monkeypatch.setattr(graph, "pagerank", lambda vertices, edges: vertices.select("account_id", lit(1.0).alias("rank")))
+    plan = graph_jobs.transfer_graph_report(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
 def test_subtract_rows_keeps_repeats(spark):
     from ledgerwise.operators.sets import subtract_rows
 
